@@ -17,7 +17,13 @@ from tractpanel.catalog import DEFAULT_CATALOG, catalog_from_frame, dictionary_f
 from tractpanel.operators import cells as cell_ops
 from tractpanel.operators import geography as geo
 from tractpanel.operators.inflation import rebase_price_index as _rebase_price_index
-from tractpanel.plans import analysis, panel
+from tractpanel.operators.measures import complete_on_spine, wide_measures
+from tractpanel.operators.geography import spine_years
+from tractpanel.streaming.latest_cells import read_latest_table, start_latest_cells
+from tractpanel.streaming.panel_updates import PanelStore, start_panel_updates
+from tractpanel.plans import analysis, areas, extracts, panel, publish
+from tractpanel.session import run_dir
+from tractpanel.sources import package as pkg
 from tractpanel.sources import tables as src
 from tractpanel.sources.wide import distinct_wide_rows, unpivot_wide
 
@@ -193,3 +199,138 @@ def panel_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAU
 def panel_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The formatted panel as one row per tract, year and measure."""
     return panel.panel_long(panel.build_panel(panel.SurveyTables.load(spark, tables_dir)))
+
+
+def measure_null_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and panel column: panel rows and rows where the column is NULL."""
+    return analysis.measure_null_coverage(measure_panel_flat(spark, tables_dir), DEFAULT_CATALOG)
+
+
+def panel_property_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation counts of the panel's stated properties (zero means it holds)."""
+    t = panel.SurveyTables.load(spark, tables_dir)
+    spine = panel.build_spine(t)
+    flat = panel.build_panel(t, spine=spine)
+    return analysis.panel_property_checks(flat, spine_years(spine, range(2010, 2024)), DEFAULT_CATALOG)
+
+
+def measure_change_between_years(spark: SparkSession, tables_dir: str, y0: int = 2014, y1: int = 2019) -> DataFrame:
+    """Change of each measure between two years of one vintage, with its margin and significance."""
+    return analysis.measure_change_between_years(panel.SurveyTables.load(spark, tables_dir), DEFAULT_CATALOG, y0, y1)
+
+
+def rebase_dollar_medians(spark: SparkSession, tables_dir: str, base_year: int = 2010) -> DataFrame:
+    """Tract dollar medians with their value in ``base_year`` prices."""
+    t = panel.SurveyTables.load(spark, tables_dir)
+    medians = DEFAULT_CATALOG.select(["median_income", "median_home_value"])
+    ys = panel.panel_years(medians)
+    wide = wide_measures(panel.panel_cells(t.cells, medians, ys), medians)
+    completed = complete_on_spine(spine_years(panel.build_spine(t), ys), wide)
+    ratios = _rebase_price_index(t.price_index, base_year, strict=False).select("year", "ratio")
+    joined = completed.join(F.broadcast(ratios), "year", "left")
+    return joined.select(
+        "census_tract_id",
+        "census_tract_vintage",
+        "year",
+        "median_income",
+        (F.col("median_income") * F.col("ratio")).alias("median_income_real"),
+        "median_home_value",
+        (F.col("median_home_value") * F.col("ratio")).alias("median_home_value_real"),
+        "ratio",
+    )
+
+
+# --------------------------------------------------------------------------
+# Areas
+# --------------------------------------------------------------------------
+
+
+def geography_rollup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County and state sums of tract counts with the margins of the sums."""
+    return areas.geography_rollup_counts(panel.SurveyTables.load(spark, tables_dir))
+
+
+def area_share_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County and state shares from tract numerators and totals, with margins."""
+    return areas.area_share_measures(panel.SurveyTables.load(spark, tables_dir))
+
+
+def state_income_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate spread of tract median household income per state and year."""
+    return areas.state_income_quantiles(panel.SurveyTables.load(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Wide extract
+# --------------------------------------------------------------------------
+
+
+def housing_measures_from_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Housing and income measures computed from the wide extract."""
+    t = panel.SurveyTables.load(spark, tables_dir)
+    return extracts.housing_measures_from_wide(src.read_extract_wide(spark, tables_dir), t)
+
+
+def reconcile_wide_and_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide extract compared with the long cells for the cells both deliver."""
+    return extracts.reconcile_wide_and_long(src.read_extract_wide(spark, tables_dir), src.read_survey_cells(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Storage: validation, packages, streams
+# --------------------------------------------------------------------------
+
+
+def quarantine_invalid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write passing raw rows to a clean table and failing rows, with reasons, to a quarantine table.
+
+    Returns the quarantined rows as stored.
+    """
+    out = run_dir(spark, "checked-cells")
+    checked = cell_ops.check_cells(src.read_survey_cells(spark, tables_dir))
+    _passed, quarantined = cell_ops.write_checked_cells(checked, out)
+    return spark.read.schema(checked.schema).parquet(quarantined).select(*checked.columns)
+
+
+PACKAGE_PROPERTIES = {
+    "name": "tract_survey_measures",
+    "title": "Tract survey measures",
+    "homepage": "",
+    "description": "Census tract by year panel of survey measures, 2010-2023, with 95% margins of error",
+}
+
+
+def publish_panel_package(spark: SparkSession, tables_dir: str, version: str = "1.0.0") -> DataFrame:
+    """Store the panel as a versioned package in a new folder; rows written per year."""
+    props = PACKAGE_PROPERTIES
+    return publish.publish_panel_package(
+        panel.SurveyTables.load(spark, tables_dir),
+        run_dir(spark, "packages"),
+        props["name"],
+        props["title"],
+        version,
+        props["homepage"],
+        props["description"],
+    )
+
+
+def read_panel_package(spark: SparkSession, package_path: str, version: str) -> DataFrame:
+    """A stored package's panel in map form; fails on a missing manifest or another version."""
+    return panel.to_map_form(pkg.read_package(spark, package_path, version).panel)
+
+
+def stream_latest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the survey cells into a latest-value table; the final table after the whole input."""
+    out = run_dir(spark, "latest-cells")
+    q = start_latest_cells(spark, src.table_path(tables_dir, "survey_cells"), f"{out}/table", f"{out}/checkpoint")
+    q.awaitTermination()
+    return read_latest_table(spark, f"{out}/table")
+
+
+def stream_panel_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep a stored panel current from the survey cells read as a stream; its final state in map form."""
+    out = run_dir(spark, "panel-updates")
+    store = PanelStore(panel.SurveyTables.load(spark, tables_dir), f"{out}/store")
+    q = start_panel_updates(store, src.table_path(tables_dir, "survey_cells"), f"{out}/checkpoint")
+    q.awaitTermination()
+    return panel.to_map_form(store.read())
