@@ -152,50 +152,60 @@ def _cells(table: str, *numbers: int) -> list[str]:
     return [f"{table}_{n:03d}" for n in numbers]
 
 
-# name -> (extra CTEs, select), in panel order.
-MEASURE_BODIES: dict[str, tuple[str, str]] = {
-    "fraction_poverty": share_body("fraction_poverty", "B17001_002", "B17001_001", 2010),
-    "n_children_lt18": count_sum_body(
-        "n_children_lt18", _cells("B01001", 3, 4, 5, 6, 27, 28, 29, 30), "B01001_001", "n_pop"
-    ),
-    "n_household_lt18": count_pair_body("n_household_lt18", "B11005_002", "B11005_001", "n_household"),
-    "fraction_insured": share_sum_body(
-        "fraction_insured",
+# The measures written out: name -> (shape, cells, total cell, first year, emitted total).
+MEASURE_SPECS: dict[str, tuple[str, list[str], str | None, int, str | None]] = {
+    "fraction_poverty": ("share", ["B17001_002"], "B17001_001", 2010, None),
+    "n_children_lt18": ("count_sum", _cells("B01001", 3, 4, 5, 6, 27, 28, 29, 30), "B01001_001", 2010, "n_pop"),
+    "n_household_lt18": ("count_pair", ["B11005_002"], "B11005_001", 2010, "n_household"),
+    "fraction_insured": (
+        "share_sum",
         _cells("B27001", 4, 7, 10, 13, 16, 19, 22, 25, 28, 32, 35, 38, 41, 44, 47, 50, 53, 56),
         "B27001_001",
         2012,
+        None,
     ),
-    "fraction_snap": share_body("fraction_snap", "B19058_002", "B19058_001", 2010),
-    "fraction_fam_nospouse": share_body("fraction_fam_nospouse", "B11001_004", "B11001_002", 2010),
-    "fraction_employment": share_body("fraction_employment", "B23025_004", "B23025_003", 2011),
-    "n_housing_units": direct_body("n_housing_units", "B25001_001"),
-    "median_home_value": direct_body("median_home_value", "B25077_001"),
-    "fraction_housing_renters": share_body("fraction_housing_renters", "B25003_003", "B25003_001", 2011),
-    "median_rent_to_income_percentage": direct_body("median_rent_to_income_percentage", "B25071_001"),
-    "fraction_high_rent": share_sum_body("fraction_high_rent", _cells("B25070", 7, 8, 9, 10), "B25070_001", 2010),
-    "fraction_conditions": share_sum_body(
-        "fraction_conditions", _cells("B25123", 3, 4, 5, 6, 9, 10, 11, 12), "B25123_001", 2010
-    ),
-    "fraction_builtbf1970": share_sum_body(
-        "fraction_builtbf1970", _cells("B25034", 7, 8, 9, 10), "B25034_001", 2010
-    ),
-    "fraction_vacant": share_body("fraction_vacant", "B25002_003", "B25002_001", 2010),
-    "fraction_nhl": share_body("fraction_nhl", "B03002_002", "B03002_001", 2010),
-    "fraction_nhl_w": share_body("fraction_nhl_w", "B03002_003", "B03002_001", 2010),
-    "fraction_nhl_b": share_body("fraction_nhl_b", "B03002_004", "B03002_001", 2010),
-    "fraction_nhl_o": share_sum_body("fraction_nhl_o", _cells("B03002", 5, 6, 7, 8, 9), "B03002_001", 2010),
-    "fraction_hl": share_body("fraction_hl", "B03002_012", "B03002_001", 2010),
-    "fraction_hl_w": share_body("fraction_hl_w", "B03002_013", "B03002_001", 2010),
-    "fraction_hl_b": share_body("fraction_hl_b", "B03002_014", "B03002_001", 2010),
-    "fraction_hl_o": share_sum_body("fraction_hl_o", _cells("B03002", 15, 16, 17, 18, 19), "B03002_001", 2010),
-    "fraction_lesh": share_sum_body("fraction_lesh", _cells("C16002", 4, 7, 10, 13), "C16002_001", 2016),
-    "median_income": direct_body("median_income", "B19013_001"),
-    "fraction_hs": share_sum_body(
-        "fraction_hs", _cells("B15003", 17, 18, 19, 20, 21, 22, 23, 24, 25), "B15003_001", 2012
-    ),
+    "fraction_snap": ("share", ["B19058_002"], "B19058_001", 2010, None),
+    "fraction_fam_nospouse": ("share", ["B11001_004"], "B11001_002", 2010, None),
+    "fraction_employment": ("share", ["B23025_004"], "B23025_003", 2011, None),
+    "n_housing_units": ("direct", ["B25001_001"], None, 2010, None),
+    "median_home_value": ("direct", ["B25077_001"], None, 2010, None),
+    "fraction_housing_renters": ("share", ["B25003_003"], "B25003_001", 2011, None),
+    "median_rent_to_income_percentage": ("direct", ["B25071_001"], None, 2010, None),
+    "fraction_high_rent": ("share_sum", _cells("B25070", 7, 8, 9, 10), "B25070_001", 2010, None),
+    "fraction_conditions": ("share_sum", _cells("B25123", 3, 4, 5, 6, 9, 10, 11, 12), "B25123_001", 2010, None),
+    "fraction_builtbf1970": ("share_sum", _cells("B25034", 7, 8, 9, 10), "B25034_001", 2010, None),
+    "fraction_vacant": ("share", ["B25002_003"], "B25002_001", 2010, None),
+    "fraction_nhl": ("share", ["B03002_002"], "B03002_001", 2010, None),
+    "fraction_nhl_w": ("share", ["B03002_003"], "B03002_001", 2010, None),
+    "fraction_nhl_b": ("share", ["B03002_004"], "B03002_001", 2010, None),
+    "fraction_nhl_o": ("share_sum", _cells("B03002", 5, 6, 7, 8, 9), "B03002_001", 2010, None),
+    "fraction_hl": ("share", ["B03002_012"], "B03002_001", 2010, None),
+    "fraction_hl_w": ("share", ["B03002_013"], "B03002_001", 2010, None),
+    "fraction_hl_b": ("share", ["B03002_014"], "B03002_001", 2010, None),
+    "fraction_hl_o": ("share_sum", _cells("B03002", 15, 16, 17, 18, 19), "B03002_001", 2010, None),
+    "fraction_lesh": ("share_sum", _cells("C16002", 4, 7, 10, 13), "C16002_001", 2016, None),
+    "median_income": ("direct", ["B19013_001"], None, 2010, None),
+    "fraction_hs": ("share_sum", _cells("B15003", 17, 18, 19, 20, 21, 22, 23, 24, 25), "B15003_001", 2012, None),
 }
 
 
+def _body(name: str) -> tuple[str, str]:
+    shape, cells, total, first, total_name = MEASURE_SPECS[name]
+    if shape == "share":
+        return share_body(name, cells[0], total, first)
+    if shape == "share_sum":
+        return share_sum_body(name, cells, total, first)
+    if shape == "count_sum":
+        return count_sum_body(name, cells, total, total_name)
+    if shape == "count_pair":
+        return count_pair_body(name, cells[0], total, total_name)
+    return direct_body(name, cells[0])
+
+
+# name -> (extra CTEs, select), in panel order.
+MEASURE_BODIES: dict[str, tuple[str, str]] = {name: _body(name) for name in MEASURE_SPECS}
+
+
 def measure_sql(name: str) -> str:
     extra, sel = MEASURE_BODIES[name]
     return f"WITH {COMMON}{extra}\n{sel}"
@@ -372,3 +382,146 @@ LEFT JOIN m_median_income USING (census_tract_id, census_tract_vintage, year)
 LEFT JOIN m_median_home_value USING (census_tract_id, census_tract_vintage, year)
 LEFT JOIN cpi USING (year)"""
 )
+
+
+def _output_first_year() -> dict[str, int]:
+    out = {}
+    for name, (_shape, _cells_, _total, first, total_name) in MEASURE_SPECS.items():
+        out[name] = first
+        if total_name:
+            out[total_name] = first
+    return out
+
+
+def _outputs_long(outputs: list[tuple[str, str]], year_filter: bool) -> str:
+    firsts = _output_first_year()
+    parts = []
+    for measure, out in outputs:
+        where = f" WHERE year >= {firsts[out]}" if year_filter else ""
+        parts.append(
+            f"SELECT census_tract_id, census_tract_vintage, year, '{out}' AS measure, "
+            f"m_{measure}.{out} AS value, m_{measure}.{out}_moe AS moe FROM spine_years "
+            f"LEFT JOIN m_{measure} USING (census_tract_id, census_tract_vintage, year){where}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+CATALOG_MEASURES_LONG_SQL = _panel_ctes() + "\n" + _outputs_long(PANEL_OUTPUTS, year_filter=True)
+
+_AREAS = """
+areas AS (
+  SELECT 'county' AS level, substr(census_tract_id, 1, 5) AS area_id, * FROM tract_rows
+  UNION ALL
+  SELECT 'state' AS level, substr(census_tract_id, 1, 2) AS area_id, * FROM tract_rows
+)"""
+
+
+def _sum_moe(v: str, m: str, ok: str) -> str:
+    return (
+        f"sqrt(coalesce(sum({m} * {m}) FILTER (WHERE {ok} AND {v} <> 0), 0) "
+        f"+ coalesce(max({m} * {m}) FILTER (WHERE {ok} AND {v} = 0), 0))"
+    )
+
+
+_COUNT_OUTPUTS = [
+    ("n_children_lt18", "n_children_lt18"),
+    ("n_children_lt18", "n_pop"),
+    ("n_household_lt18", "n_household_lt18"),
+    ("n_household_lt18", "n_household"),
+    ("n_housing_units", "n_housing_units"),
+]
+_OK_COUNT = "(value IS NOT NULL AND moe IS NOT NULL)"
+GEOGRAPHY_ROLLUP_COUNTS_SQL = (
+    _panel_ctes()
+    + ",\ntract_rows AS (\n"
+    + _outputs_long(_COUNT_OUTPUTS, year_filter=False)
+    + "\n),"
+    + _AREAS
+    + f"""
+SELECT level, area_id, census_tract_vintage, year, measure,
+  CASE WHEN count(*) FILTER (WHERE {_OK_COUNT}) > 0 THEN sum(value) FILTER (WHERE {_OK_COUNT}) END AS estimate,
+  CASE WHEN count(*) FILTER (WHERE {_OK_COUNT}) > 0 THEN {_sum_moe("value", "moe", _OK_COUNT)} END AS moe,
+  count(*) AS n_tracts, count(*) FILTER (WHERE NOT {_OK_COUNT}) AS n_missing
+FROM areas GROUP BY level, area_id, census_tract_vintage, year, measure"""
+)
+
+
+def _share_inputs(name: str) -> str:
+    shape, cells, total, first, _t = MEASURE_SPECS[name]
+    if shape == "share":
+        src = f"{_cell_join('n', cells[0])}\n{_cell_join('d', total)}"
+        cols = "n.estimate AS n, n.moe AS mn, d.estimate AS d, d.moe AS md"
+    else:
+        src = f"LEFT JOIN {name}_parts p ON p.GEOID = sy.census_tract_id AND p.year = sy.year\n{_cell_join('d', total)}"
+        cols = "p.n AS n, p.mn AS mn, d.estimate AS d, d.moe AS md"
+    return (
+        f"SELECT sy.census_tract_id, sy.census_tract_vintage, sy.year, '{name}' AS measure, {cols} "
+        f"FROM spine_years sy {src} WHERE sy.year >= {first}"
+    )
+
+
+_SHARES = [n for n, spec in MEASURE_SPECS.items() if spec[0] in ("share", "share_sum")]
+_OK_SHARE = "(n IS NOT NULL AND mn IS NOT NULL AND d IS NOT NULL AND md IS NOT NULL)"
+AREA_SHARE_MEASURES_SQL = (
+    _panel_ctes()
+    + ",\ntract_rows AS (\n"
+    + "\nUNION ALL\n".join(_share_inputs(n) for n in _SHARES)
+    + "\n),"
+    + _AREAS
+    + f""",
+sums AS (
+  SELECT level, area_id, census_tract_vintage, year, measure,
+    count(*) AS n_tracts, count(*) FILTER (WHERE NOT {_OK_SHARE}) AS n_missing,
+    count(*) FILTER (WHERE {_OK_SHARE}) AS n_ok,
+    sum(n) FILTER (WHERE {_OK_SHARE}) AS big_n, sum(d) FILTER (WHERE {_OK_SHARE}) AS big_d,
+    {_sum_moe("n", "mn", _OK_SHARE)} AS mn_all, {_sum_moe("d", "md", _OK_SHARE)} AS md_all
+  FROM areas GROUP BY level, area_id, census_tract_vintage, year, measure
+),
+s AS (
+  SELECT *, CASE WHEN n_ok > 0 THEN big_n END AS nn, CASE WHEN n_ok > 0 THEN big_d END AS dd,
+         CASE WHEN n_ok > 0 THEN mn_all END AS mm, CASE WHEN n_ok > 0 THEN md_all END AS dm
+  FROM sums
+)
+SELECT level, area_id, census_tract_vintage, year, measure,
+  {_prop("nn", "dd")} AS value, {_prop_moe("nn", "dd", "mm", "dm")} AS moe, n_tracts, n_missing
+FROM s"""
+)
+
+MEASURE_CHANGE_BETWEEN_YEARS_SQL = (
+    _panel_ctes()
+    + ",\nlong AS (\n"
+    + _outputs_long(PANEL_OUTPUTS, year_filter=False)
+    + """
+),
+pairs AS (
+  SELECT a.census_tract_id, a.measure, a.value AS value_y0, b.value AS value_y1, a.moe AS m0, b.moe AS m1
+  FROM long a JOIN long b ON a.census_tract_id = b.census_tract_id AND a.measure = b.measure
+   AND a.census_tract_vintage = b.census_tract_vintage
+  WHERE a.year = 2014 AND b.year = 2019
+)
+SELECT census_tract_id, measure, value_y0, value_y1, value_y1 - value_y0 AS diff,
+  sqrt(m0 * m0 + m1 * m1) AS diff_moe, abs(value_y1 - value_y0) > sqrt(m0 * m0 + m1 * m1) AS significant
+FROM pairs"""
+)
+
+_FRACTIONS = [n for n in value_names() if n.startswith("fraction_")]
+_EARLY = [(out, _output_first_year()[out]) for _m, out in PANEL_OUTPUTS if _output_first_year()[out] > 2010]
+PANEL_PROPERTY_CHECKS_SQL = (
+    f"WITH flat AS ({panel_flat_sql(True)}),\n{SPINE_CTES.strip()}\n"
+    + "SELECT 'duplicate_key' AS check_name, CAST(count(*) - count(DISTINCT (census_tract_id, census_tract_vintage, year)) AS BIGINT) AS n_violations FROM flat\n"
+    + "UNION ALL SELECT 'vintage_mismatch', CAST(count(*) FILTER (WHERE census_tract_vintage IS DISTINCT FROM "
+    + "CAST(CAST(floor(year / 10) * 10 AS INTEGER) AS VARCHAR) OR year NOT BETWEEN 2010 AND 2029) AS BIGINT) FROM flat\n"
+    + "UNION ALL SELECT 'missing_rows', CAST(count(*) AS BIGINT) FROM spine_years sy WHERE NOT EXISTS (SELECT 1 FROM flat f "
+    + "WHERE f.census_tract_id = sy.census_tract_id AND f.census_tract_vintage = sy.census_tract_vintage AND f.year = sy.year)\n"
+    + "UNION ALL SELECT 'fraction_out_of_range', CAST(coalesce(sum("
+    + " + ".join(f"CASE WHEN {c} < 0 OR {c} > 1 THEN 1 ELSE 0 END" for c in _FRACTIONS)
+    + "), 0) AS BIGINT) FROM flat\n"
+    + "UNION ALL SELECT 'adjusted_differs_2010', CAST(coalesce(sum("
+    + " + ".join(f"CASE WHEN {a}_2010adj IS DISTINCT FROM {a} THEN 1 ELSE 0 END" for a in ADJUSTED)
+    + "), 0) AS BIGINT) FROM flat WHERE year = 2010\n"
+    + "UNION ALL SELECT 'early_value', CAST(coalesce(sum("
+    + " + ".join(
+        f"CASE WHEN year < {fy} AND ({o} IS NOT NULL OR {o}_moe IS NOT NULL) THEN 1 ELSE 0 END" for o, fy in _EARLY
+    )
+    + "), 0) AS BIGINT) FROM flat"
+)
