@@ -200,7 +200,27 @@ class Catalog:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The catalog as a table with the ``recipe_cells`` layout."""
-        return spark.createDataFrame(self.role_rows(), RECIPE_CELLS_SCHEMA)
+        from tractpanel.sources.local import local_frame
+
+        return local_frame(spark, self.role_rows(), RECIPE_CELLS_SCHEMA)
+
+    def role_frame(self, spark: SparkSession) -> DataFrame:
+        """(variable, measure, role, shape, first_year, last_year, total_output) for tagging cells.
+
+        Every row of a measure carries the name of the total it emits (or
+        NULL), so the name can be a grouping key instead of an aggregate.
+        """
+        from tractpanel.sources.local import local_frame
+
+        rows = [
+            (v, m, role, shape, fy, ly, self.by_name[m].total_output)
+            for (m, v, role, shape, fy, ly, _d, _o) in self.role_rows()
+        ]
+        return local_frame(
+            spark,
+            rows,
+            "variable string, measure string, role string, shape string, first_year int, last_year int, total_output string",
+        )
 
 
 DEFAULT_CATALOG = Catalog(DEFAULT_MEASURES)
@@ -359,14 +379,10 @@ def dictionary_rows(catalog: Catalog = DEFAULT_CATALOG, base_year: int = 2010) -
 
 def dictionary_frame(spark: SparkSession, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """The data dictionary as a DataFrame."""
-    return spark.createDataFrame(
+    from tractpanel.sources.local import local_frame
+
+    return local_frame(
+        spark,
         dictionary_rows(catalog),
         "position int, variable_name string, title string, description string",
     )
-
-
-def cell_role_frame(spark: SparkSession, catalog: Catalog) -> DataFrame:
-    """(variable, measure, role, shape, first_year, last_year) for joining cells to measures."""
-    return catalog.to_frame(spark).select(
-        "variable", "measure", "role", "shape", "first_year", "last_year", F.col("output_name")
-    )

@@ -109,7 +109,8 @@ def tag_cells(clean: DataFrame, roles: DataFrame) -> DataFrame:
     read, so it is broadcast and the join needs no shuffle of the cells. A
     cell outside a measure's years is not tagged for it.
     """
-    r = roles.select("variable", "measure", "role", "shape", "first_year", "last_year", "output_name")
+    extra = [c for c in ("total_output", "output_name") if c in roles.columns]
+    r = roles.select("variable", "measure", "role", "shape", "first_year", "last_year", *extra)
     return (
         clean.join(F.broadcast(r), "variable")
         .where(F.col("year").between(F.col("first_year"), F.col("last_year")))

@@ -76,8 +76,10 @@ def tract_spine(tract_list: DataFrame, state_codes: Iterable[str]) -> DataFrame:
 
 def vintage_years(spark: SparkSession, years: Iterable[int]) -> DataFrame:
     """(census_tract_vintage, year) for the given survey years."""
+    from tractpanel.sources.local import local_frame
+
     rows = [(str((int(y) // 10) * 10), int(y)) for y in sorted(set(years))]
-    return spark.createDataFrame(rows, "census_tract_vintage string, year int")
+    return local_frame(spark, rows, "census_tract_vintage string, year int")
 
 
 def spine_years(spine: DataFrame, years: Iterable[int]) -> DataFrame:

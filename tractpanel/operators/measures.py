@@ -45,7 +45,7 @@ def measure_parts(tagged: DataFrame) -> DataFrame:
     """
     est, moe = F.col("estimate"), F.col("moe")
     part, total = _part(), _total()
-    return tagged.groupBy("GEOID", "year", "measure", "shape").agg(
+    return tagged.groupBy("GEOID", "year", "measure", "shape", "total_output").agg(
         F.count_if(part).alias("part_n"),
         F.sum(F.when(part, est)).alias("part_sum"),
         F.count_if(part & est.isNull()).alias("part_null_est"),
@@ -56,7 +56,6 @@ def measure_parts(tagged: DataFrame) -> DataFrame:
         F.max(F.when(part, moe)).alias("part_moe"),
         F.max(F.when(total, est)).alias("total_est"),
         F.max(F.when(total, moe)).alias("total_moe"),
-        F.max(F.when(total, F.col("output_name"))).alias("total_output"),
     )
 
 
@@ -110,7 +109,7 @@ def long_measure_values(clean: DataFrame, catalog: Catalog) -> DataFrame:
     ``clean`` holds one clean row per cell (key, estimate, margin at 95%).
     """
     spark = clean.sparkSession
-    roles = catalog.to_frame(spark)
+    roles = catalog.role_frame(spark)
     cells = clean.where(F.col("variable").isin(list(catalog.codes))).repartition("GEOID", "year")
     return measure_values(measure_parts(tag_cells(cells, roles)))
 

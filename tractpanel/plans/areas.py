@@ -10,6 +10,7 @@ from tractpanel.operators.geography import spine_years
 from tractpanel.operators.measures import complete_on_spine, long_measure_values, wide_measures
 from tractpanel.operators.rollup import long_from_wide, rollup_counts, rollup_shares, state_quantiles
 from tractpanel.plans.panel import SurveyTables, build_spine, panel_cells, panel_years
+from tractpanel.sources.local import local_frame
 
 COUNT_MEASURES = ("n_children_lt18", "n_household_lt18", "n_housing_units")
 
@@ -36,8 +37,8 @@ def area_share_measures(tables: SurveyTables, catalog: Catalog = DEFAULT_CATALOG
         F.col("GEOID").alias("census_tract_id"), "census_tract_vintage", "year", "measure", "n", "mn", "d", "md"
     )
     spark = tables.cells.sparkSession
-    measure_years = spark.createDataFrame(
-        [(m.name, y) for m in shares for y in m.years() if y in ys], "measure string, year int"
+    measure_years = local_frame(
+        spark, [(m.name, y) for m in shares for y in m.years() if y in ys], "measure string, year int"
     )
     return rollup_shares(on_spine, sy, measure_years)
 
