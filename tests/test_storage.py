@@ -85,6 +85,31 @@ def test_quarantine_splits_rows_once(spark, odd_dir, scratch):
     assert "state_mismatch" in reasons and "null_value" in reasons
 
 
+def test_check_order_and_whole_value_patterns(spark):
+    import datetime as dt
+
+    from tractpanel.sources.schemas import SURVEY_CELLS_SCHEMA
+
+    t = dt.datetime(2020, 1, 1)
+    # Made-up rows, one per check, in the order the checks run.
+    rows = [
+        ("01001020100", "01", 2015, "B17001_002", 5.0, 2.0, t, None),
+        ("01001020100\n", "01", 2015, "B17001_002", 5.0, 2.0, t, "bad_geoid"),
+        ("0100102010", "01", 2015, "B17001_002", 5.0, 2.0, t, "bad_geoid"),
+        ("02001020100", "01", 2015, "B17001_002", 5.0, 2.0, t, "state_mismatch"),
+        ("01001020100", "01", 2009, "B17001_002", None, 2.0, t, "bad_year"),
+        ("01001020100", "01", 2015, "B17001_002\n", 5.0, 2.0, t, "bad_variable"),
+        ("01001020100", "01", 2015, "b17001_002", 5.0, 2.0, t, "bad_variable"),
+        ("01001020100", "01", 2015, "B17001_002", None, -5.0, t, "null_value"),
+        ("01001020100", "01", 2015, "B17001_002", -5.0, 2.0, t, "negative_value"),
+        ("01001020100", "01", 2015, "B17001_002", -666666666.0, -222222222.0, t, None),
+        ("01001020100", "01", 2015, "B17001_002", 0.0, 0.0, t, None),
+    ]
+    raw = spark.createDataFrame([r[:-1] for r in rows], SURVEY_CELLS_SCHEMA)
+    got = [r["reason"] for r in cell_ops.check_cells(raw).collect()]
+    assert got == [r[-1] for r in rows]
+
+
 def _split_by_release(spark, tables_dir, folder, parts=4):
     """Write the survey cells as several files in release order, to arrive as separate batches."""
     cells = read_survey_cells(spark, tables_dir)

@@ -155,8 +155,10 @@ def attach_denominator(clean: DataFrame, roles: DataFrame) -> DataFrame:
 # Audits of the raw extract
 # --------------------------------------------------------------------------
 
-GEOID_PATTERN = r"^[0-9]{11}$"
-VARIABLE_PATTERN = r"^[A-Z][0-9]{5}_[0-9]{3}$"
+# Whole-value patterns. ``\z`` anchors at the very end: Java's ``$`` would also
+# accept a value that ends in a line break.
+GEOID_PATTERN = r"^[0-9]{11}\z"
+VARIABLE_PATTERN = r"^[A-Z][0-9]{5}_[0-9]{3}\z"
 
 
 def invalid_reason(first_year: int = 2010, last_year: int = 2023) -> Column:

@@ -31,7 +31,11 @@ def run_dir(spark: SparkSession, label: str) -> str:
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tractpanel") -> SparkSession:
-    """A local session with the settings the jobs assume: UTC, adaptive execution, no UI."""
+    """A local session with the settings the jobs assume: UTC, adaptive execution, no UI.
+
+    Call-site capture for DataFrame errors is off: it costs a JVM round trip
+    per column expression, which dominates planning of the wide panel.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -39,5 +43,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tract
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
