@@ -40,6 +40,8 @@ CASES = {
     "housing_measures_from_wide": (jobs.housing_measures_from_wide, cells_sql.HOUSING_MEASURES_FROM_WIDE_SQL),
     "orphan_cells": (jobs.orphan_cells, cells_sql.ORPHAN_CELLS_SQL),
     "tract_vintage_overlap": (jobs.tract_vintage_overlap, cells_sql.TRACT_VINTAGE_OVERLAP_SQL),
+    "county_panel": (jobs.county_panel, panel_sql.COUNTY_PANEL_SQL),
+    "suppression_rate_by_state": (jobs.suppression_rate_by_state, cells_sql.SUPPRESSION_RATE_BY_STATE_SQL),
 }
 CASES.update({name: (getattr(jobs, name), sql) for name, sql in panel_sql.MEASURE_SQL.items()})
 
@@ -55,6 +57,8 @@ ODD_CASES = [
     "orphan_cells",
     "reconcile_wide_and_long",
     "area_share_measures",
+    "county_panel",
+    "suppression_rate_by_state",
     "fraction_hs",
     "n_children_lt18",
 ]

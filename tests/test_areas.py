@@ -49,3 +49,28 @@ def test_change_between_years_refuses_mixed_vintages(spark, small_dir):
 
     with pytest.raises(ValueError):
         jobs.measure_change_between_years(spark, small_dir, 2015, 2021)
+
+
+def test_area_panel_rows_and_state_level(spark, small_dir):
+    from tractpanel.plans import areas
+    from tractpanel.plans.panel import build_spine
+    from tractpanel.operators.geography import spine_years
+
+    t = SurveyTables.load(spark, small_dir)
+    county = areas.area_panel(t, "county")
+    sy = spine_years(build_spine(t), range(2010, 2024))
+    expected = sy.groupBy(
+        F.substring("census_tract_id", 1, 5).alias("county_fips"), "census_tract_vintage", "year"
+    ).agg(F.count(F.lit(1)).alias("tract_count"))
+    got = county.select("county_fips", "census_tract_vintage", "year", "tract_count")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert dict(county.dtypes)["n_pop"] == "bigint"
+    early = county.where("year < 2012 AND fraction_insured IS NOT NULL").count()
+    assert early == 0
+    # The state panel sums the same tracts: its tract counts add up the counties'.
+    state = areas.area_panel(t, "state")
+    by_state = county.groupBy(F.substring("county_fips", 1, 2).alias("state_code"), "census_tract_vintage", "year").agg(
+        F.sum("tract_count").alias("tract_count")
+    )
+    s = state.select("state_code", "census_tract_vintage", "year", "tract_count")
+    assert s.exceptAll(by_state).count() == 0 and by_state.exceptAll(s).count() == 0

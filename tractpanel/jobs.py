@@ -255,6 +255,16 @@ def area_share_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.area_share_measures(panel.SurveyTables.load(spark, tables_dir))
 
 
+def county_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The formatted county-by-year panel of every count and share measure with its margin."""
+    return areas.area_panel(panel.SurveyTables.load(spark, tables_dir), "county")
+
+
+def suppression_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of current cells with a suppressed or missing estimate or margin, per state, year and table."""
+    return cell_ops.suppression_rate_by_state(src.read_survey_cells(spark, tables_dir))
+
+
 def state_income_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate spread of tract median household income per state and year."""
     return areas.state_income_quantiles(panel.SurveyTables.load(spark, tables_dir))

@@ -275,6 +275,40 @@ def suppression_summary(cells: DataFrame) -> DataFrame:
     )
 
 
+def suppression_rate_by_state(cells: DataFrame) -> DataFrame:
+    """Share of current cells with an unusable estimate or margin, per state, year and survey table.
+
+    A value is unusable when it is NULL or a suppression code. Counted over
+    the current row of each cell (values as stored); the state is the tract
+    id's 2-digit prefix. Both aggregates are partial before their shuffle, so
+    a state holding a large share of all cells does not land in one task.
+    """
+    latest = latest_per_cell(cells, carry=(), tie_on_moe=True)
+
+    def unusable(c: Column) -> Column:
+        return c.isNull() | is_suppression_code(c)
+
+    counted = latest.groupBy(
+        F.substring(F.col("GEOID"), 1, 2).alias("state_code"),
+        "year",
+        F.substring_index(F.col("variable"), "_", 1).alias("table_id"),
+    ).agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.count_if(unusable(F.col("estimate"))).alias("n_estimate_unusable"),
+        F.count_if(unusable(F.col("moe"))).alias("n_moe_unusable"),
+    )
+    return counted.select(
+        "state_code",
+        "year",
+        "table_id",
+        "n_cells",
+        "n_estimate_unusable",
+        "n_moe_unusable",
+        (F.col("n_estimate_unusable") / F.col("n_cells")).alias("estimate_unusable_rate"),
+        (F.col("n_moe_unusable") / F.col("n_cells")).alias("moe_unusable_rate"),
+    )
+
+
 __all__ = [
     "CELL_COLUMNS",
     "CELL_KEY",
@@ -288,6 +322,7 @@ __all__ = [
     "invalid_reason",
     "latest_per_cell",
     "restated_cells",
+    "suppression_rate_by_state",
     "suppression_summary",
     "tag_cells",
     "tag_cells_by_recipe",

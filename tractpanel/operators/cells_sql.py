@@ -108,6 +108,21 @@ labelled AS (
 SELECT year, table_id, field, code, count(*) AS n_cells FROM labelled WHERE code IS NOT NULL
 GROUP BY year, table_id, field, code"""
 
+SUPPRESSION_RATE_BY_STATE_SQL = f"""
+WITH {LATEST_RAW_CTE},
+flagged AS (
+  SELECT substr(GEOID, 1, 2) AS state_code, year, split_part(variable, '_', 1) AS table_id,
+         (estimate IS NULL OR estimate IN ({_CODES})) AS bad_estimate,
+         (moe IS NULL OR moe IN ({_CODES})) AS bad_moe
+  FROM latest
+)
+SELECT state_code, year, table_id, count(*) AS n_cells,
+       count(*) FILTER (WHERE bad_estimate) AS n_estimate_unusable,
+       count(*) FILTER (WHERE bad_moe) AS n_moe_unusable,
+       count(*) FILTER (WHERE bad_estimate) / count(*) AS estimate_unusable_rate,
+       count(*) FILTER (WHERE bad_moe) / count(*) AS moe_unusable_rate
+FROM flagged GROUP BY state_code, year, table_id"""
+
 QUARANTINE_INVALID_CELLS_SQL = f"""
 WITH checked AS (
   SELECT *, CASE
@@ -205,6 +220,7 @@ __all__ = [
     "QUARANTINE_INVALID_CELLS_SQL",
     "RECONCILE_WIDE_AND_LONG_SQL",
     "RESTATED_CELLS_SQL",
+    "SUPPRESSION_RATE_BY_STATE_SQL",
     "SELECT_SURVEY_CELLS_SQL",
     "STREAM_LATEST_CELLS_SQL",
     "SUPPRESSION_SUMMARY_SQL",

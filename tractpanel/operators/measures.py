@@ -103,14 +103,20 @@ def measure_values(parts: DataFrame) -> DataFrame:
     )
 
 
-def long_measure_values(clean: DataFrame, catalog: Catalog) -> DataFrame:
+def long_measure_values(clean: DataFrame, catalog: Catalog, filter_codes: bool = True) -> DataFrame:
     """Per (GEOID, year, measure): n, mn, d, md, value, moe and any emitted total.
 
     ``clean`` holds one clean row per cell (key, estimate, margin at 95%).
+    With ``filter_codes`` the catalog's codes are filtered first, which Spark
+    pushes into the scan. Without it, the tag join alone drops other codes and
+    the plan up to the (GEOID, year) shuffle does not depend on the catalog,
+    so several catalogs over one clean frame share a single scan and shuffle.
     """
     spark = clean.sparkSession
     roles = catalog.role_frame(spark)
-    cells = clean.where(F.col("variable").isin(list(catalog.codes))).repartition("GEOID", "year")
+    if filter_codes:
+        clean = clean.where(F.col("variable").isin(list(catalog.codes)))
+    cells = clean.repartition("GEOID", "year")
     return measure_values(measure_parts(tag_cells(cells, roles)))
 
 
@@ -180,6 +186,7 @@ def wide_measures(
     catalog: Catalog,
     ratios: DataFrame | None = None,
     formatted: bool = False,
+    filter_codes: bool = True,
 ) -> DataFrame:
     """One row per (GEOID, year) with tract data: every output, its margin and any base-year column.
 
@@ -187,7 +194,7 @@ def wide_measures(
     from the unrounded value; with ``formatted`` the reporting precision is
     applied afterwards.
     """
-    values = long_measure_values(clean, catalog)
+    values = long_measure_values(clean, catalog, filter_codes)
     if ratios is not None and any(m.deflate for m in catalog):
         values = with_adjusted(values, catalog, ratios)
     if formatted:

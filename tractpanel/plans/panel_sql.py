@@ -525,3 +525,26 @@ PANEL_PROPERTY_CHECKS_SQL = (
     )
     + "), 0) AS BIGINT) FROM flat"
 )
+
+_AREA_OUTPUTS = [out for _m, out in PANEL_OUTPUTS if out in {o for _c, o in _COUNT_OUTPUTS} | set(_SHARES)]
+
+
+def _area_column(out: str, field: str) -> str:
+    x = f"max({field}) FILTER (WHERE measure = '{out}')"
+    return round3_sql(x) if out.startswith("fraction_") else f"CAST(trunc({x}) AS BIGINT)"
+
+
+COUNTY_PANEL_SQL = (
+    f"WITH counts AS ({GEOGRAPHY_ROLLUP_COUNTS_SQL}),\nshares AS ({AREA_SHARE_MEASURES_SQL}),\n"
+    + """u AS (
+  SELECT area_id, census_tract_vintage, year, measure, estimate AS value, moe, n_tracts FROM counts WHERE level = 'county'
+  UNION ALL
+  SELECT area_id, census_tract_vintage, year, measure, value, moe, n_tracts FROM shares WHERE level = 'county'
+)
+SELECT area_id AS county_fips, census_tract_vintage, year, max(n_tracts) AS tract_count,
+  """
+    + ",\n  ".join(
+        f"{_area_column(o, 'value')} AS {o}, {_area_column(o, 'moe')} AS {o}_moe" for o in _AREA_OUTPUTS
+    )
+    + "\nFROM u GROUP BY area_id, census_tract_vintage, year"
+)
