@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,17 +68,22 @@ def read_latest_table(spark: SparkSession, path: str, years: list[int] | None =
     return df.select(*CELL_COLUMNS)
 
 
-def upsert_latest(batch: DataFrame, target: str) -> list[int]:
-    """Merge one batch of raw rows into the latest-cell table; returns the years it touched."""
-    spark = batch.sparkSession
-    winners = latest_per_cell(batch, carry=("state_code", "released_at")).select(*CELL_COLUMNS)
+def reduce_batch(batch: DataFrame) -> DataFrame:
+    """One row per cell key of a batch: its winning raw row (latest release, larger estimate, larger margin)."""
+    return latest_per_cell(batch, carry=("state_code", "released_at")).select(*CELL_COLUMNS)
+
+
+def merge_latest(winners: DataFrame, target: str) -> list[int]:
+    """Merge reduced batch rows into the latest-cell table; returns the years they touched.
+
+    Only the touched year partitions are read, merged and rewritten.
+    """
+    spark = winners.sparkSession
     years = batch_years(winners)
     if not years:
         return years
     if table_exists(spark, target):
-        merged = latest_per_cell(
-            read_latest_table(spark, target, years).unionByName(winners), carry=("state_code", "released_at")
-        ).select(*CELL_COLUMNS)
+        merged = reduce_batch(read_latest_table(spark, target, years).unionByName(winners))
     else:
         merged = winners
     (
@@ -89,6 +95,19 @@ def upsert_latest(batch: DataFrame, target: str) -> list[int]:
     return years
 
 
+def upsert_latest(batch: DataFrame, target: str) -> list[int]:
+    """Merge one batch of raw rows into the latest-cell table; returns the years it touched.
+
+    The batch is reduced once and kept for the two passes over it (its years,
+    then the merge), so the source files are read once per batch.
+    """
+    winners = reduce_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return merge_latest(winners, target)
+    finally:
+        winners.unpersist()
+
+
 def start_latest_cells(
     spark: SparkSession,
     source: str,
