@@ -41,6 +41,8 @@ CASES = {
     "orphan_cells": (jobs.orphan_cells, cells_sql.ORPHAN_CELLS_SQL),
     "tract_vintage_overlap": (jobs.tract_vintage_overlap, cells_sql.TRACT_VINTAGE_OVERLAP_SQL),
     "county_panel": (jobs.county_panel, panel_sql.COUNTY_PANEL_SQL),
+    "state_panel": (jobs.state_panel, panel_sql.STATE_PANEL_SQL),
+    "measure_reliability": (jobs.measure_reliability, panel_sql.MEASURE_RELIABILITY_SQL),
     "suppression_rate_by_state": (jobs.suppression_rate_by_state, cells_sql.SUPPRESSION_RATE_BY_STATE_SQL),
 }
 CASES.update({name: (getattr(jobs, name), sql) for name, sql in panel_sql.MEASURE_SQL.items()})

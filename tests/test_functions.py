@@ -92,3 +92,16 @@ def test_proportion_and_moe(spark):
 def test_territories_excluded_by_exact_name(spark):
     names = ["Guam", "Ohio", None, "guam", " Guam"]
     assert one_col(spark, names, not_territory, "string") == [False, True, True, True, True]
+
+
+def test_coefficient_of_variation_and_bands(spark):
+    from tractpanel.functions import coefficient_of_variation, reliability_class
+
+    rows = [(100.0, 19.6), (100.0, 23.5), (100.0, 23.6), (100.0, 78.3), (-50.0, 98.0), (0.0, 5.0), (None, 5.0), (10.0, None)]
+    df = spark.createDataFrame(rows, "value double, moe double")
+    cv = coefficient_of_variation(F.col("value"), F.col("moe"))
+    got = [(r[0], r[1]) for r in df.select(cv, reliability_class(cv)).collect()]
+    expected_cv = [0.1, 23.5 / 1.96 / 100, 23.6 / 1.96 / 100, 78.3 / 1.96 / 100, 1.0, None, None, None]
+    for (c, _), e in zip(got, expected_cv):
+        assert (c is None and e is None) or math.isclose(c, e, rel_tol=1e-12)
+    assert [g for _, g in got] == ["high", "high", "medium", "medium", "low", None, None, None]

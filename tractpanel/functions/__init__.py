@@ -26,21 +26,28 @@ from tractpanel.functions.precision import (
     truncate_count,
 )
 from tractpanel.functions.uncertainty import (
+    CV_HIGH,
+    CV_MEDIUM,
+    coefficient_of_variation,
     moe_of_difference,
     moe_of_proportion,
     moe_of_sum,
     moe_of_sum_aggregates,
     moe_of_sum_from_parts,
     proportion,
+    reliability_class,
 )
 
 __all__ = [
     "BOUNDARY_YEAR_OF_VINTAGE",
+    "CV_HIGH",
+    "CV_MEDIUM",
     "SUPPRESSION_CODES",
     "TERRITORY_NAMES",
     "Z_90",
     "Z_95",
     "boundary_year_of_vintage",
+    "coefficient_of_variation",
     "county_of_tract",
     "format_by_prefix",
     "formatter_for",
@@ -53,6 +60,7 @@ __all__ = [
     "not_territory",
     "null_suppressed",
     "proportion",
+    "reliability_class",
     "rescale_moe",
     "round_decimals",
     "signif",

@@ -70,3 +70,26 @@ def moe_of_sum(prefix: str) -> Column:
         (F.col(f"{prefix}_n") > 0) & (F.col(f"{prefix}_n_null") == 0),
         moe_of_sum_from_parts(F.col(f"{prefix}_sq_nonzero"), F.col(f"{prefix}_max_sq_zero")),
     )
+
+
+# Coefficient-of-variation bands commonly used to grade survey estimates:
+# at most 12% is high reliability, at most 40% medium, above that low.
+CV_HIGH = 0.12
+CV_MEDIUM = 0.40
+
+
+def coefficient_of_variation(value: Column, moe: Column, z: float = 1.96) -> Column:
+    """Standard error over the absolute estimate, with the standard error taken as ``moe / z``.
+
+    NULL when either input is NULL or the estimate is 0.
+    """
+    return F.when(value != 0, (moe / F.lit(z)) / F.abs(value))
+
+
+def reliability_class(cv: Column) -> Column:
+    """"high", "medium" or "low" by the coefficient-of-variation bands; NULL when ``cv`` is NULL."""
+    return (
+        F.when(cv <= F.lit(CV_HIGH), F.lit("high"))
+        .when(cv <= F.lit(CV_MEDIUM), F.lit("medium"))
+        .when(cv.isNotNull(), F.lit("low"))
+    )

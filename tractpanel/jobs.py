@@ -171,6 +171,11 @@ def catalog_measures_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.catalog_measures_long(t, catalog)
 
 
+def measure_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalog measure per spine tract-year with its coefficient of variation and reliability band."""
+    return analysis.measure_reliability(catalog_measures_long(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # Panel
 # --------------------------------------------------------------------------
@@ -260,6 +265,11 @@ def county_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.area_panel(panel.SurveyTables.load(spark, tables_dir), "county")
 
 
+def state_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The formatted state-by-year panel of every count and share measure with its margin."""
+    return areas.area_panel(panel.SurveyTables.load(spark, tables_dir), "state")
+
+
 def suppression_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of current cells with a suppressed or missing estimate or margin, per state, year and table."""
     return cell_ops.suppression_rate_by_state(src.read_survey_cells(spark, tables_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tractpanel.catalog import Catalog
 from tractpanel.functions.geography import vintage_of_year
-from tractpanel.functions.uncertainty import moe_of_difference
+from tractpanel.functions.uncertainty import coefficient_of_variation, moe_of_difference, reliability_class
 from tractpanel.operators.geography import PANEL_KEY, spine_years
 from tractpanel.operators.measures import complete_on_spine, wide_measures
 from tractpanel.plans.panel import (
@@ -148,3 +148,17 @@ def panel_property_checks(flat: DataFrame, spine_yrs: DataFrame, catalog: Catalo
         .unionByName(as_rows(missing, ["missing_rows"]))
         .unionByName(as_rows(row_checks, ["fraction_out_of_range", "adjusted_differs_2010", "early_value"]))
     )
+
+
+def measure_reliability(long: DataFrame) -> DataFrame:
+    """Grade each tract-year measure by its coefficient of variation.
+
+    ``long`` holds one row per tract-year and measure with unrounded ``value``
+    and 95% ``moe`` (as :func:`catalog_measures_long` gives them). ``cv`` is
+    the standard error (``moe / 1.96``) over the absolute value, and
+    ``reliability`` its band: high (cv <= 12%), medium (<= 40%) or low. Rows
+    whose value is NULL or 0 or whose margin is NULL keep NULL grades. A
+    per-row projection: no shuffle beyond the measures themselves.
+    """
+    cv = coefficient_of_variation(F.col("value"), F.col("moe"))
+    return long.select(*long.columns, cv.alias("cv")).withColumn("reliability", reliability_class(F.col("cv")))

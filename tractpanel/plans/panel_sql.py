@@ -534,17 +534,33 @@ def _area_column(out: str, field: str) -> str:
     return round3_sql(x) if out.startswith("fraction_") else f"CAST(trunc({x}) AS BIGINT)"
 
 
-COUNTY_PANEL_SQL = (
-    f"WITH counts AS ({GEOGRAPHY_ROLLUP_COUNTS_SQL}),\nshares AS ({AREA_SHARE_MEASURES_SQL}),\n"
-    + """u AS (
-  SELECT area_id, census_tract_vintage, year, measure, estimate AS value, moe, n_tracts FROM counts WHERE level = 'county'
+def area_panel_sql(level: str, id_column: str) -> str:
+    """The formatted panel of one area level from the count and share roll-ups."""
+    return (
+        f"WITH counts AS ({GEOGRAPHY_ROLLUP_COUNTS_SQL}),\nshares AS ({AREA_SHARE_MEASURES_SQL}),\n"
+        + f"""u AS (
+  SELECT area_id, census_tract_vintage, year, measure, estimate AS value, moe, n_tracts FROM counts WHERE level = '{level}'
   UNION ALL
-  SELECT area_id, census_tract_vintage, year, measure, value, moe, n_tracts FROM shares WHERE level = 'county'
+  SELECT area_id, census_tract_vintage, year, measure, value, moe, n_tracts FROM shares WHERE level = '{level}'
 )
-SELECT area_id AS county_fips, census_tract_vintage, year, max(n_tracts) AS tract_count,
+SELECT area_id AS {id_column}, census_tract_vintage, year, max(n_tracts) AS tract_count,
   """
-    + ",\n  ".join(
-        f"{_area_column(o, 'value')} AS {o}, {_area_column(o, 'moe')} AS {o}_moe" for o in _AREA_OUTPUTS
+        + ",\n  ".join(
+            f"{_area_column(o, 'value')} AS {o}, {_area_column(o, 'moe')} AS {o}_moe" for o in _AREA_OUTPUTS
+        )
+        + "\nFROM u GROUP BY area_id, census_tract_vintage, year"
     )
-    + "\nFROM u GROUP BY area_id, census_tract_vintage, year"
+
+
+COUNTY_PANEL_SQL = area_panel_sql("county", "county_fips")
+STATE_PANEL_SQL = area_panel_sql("state", "state_code")
+
+MEASURE_RELIABILITY_SQL = (
+    f"WITH long AS ({CATALOG_MEASURES_LONG_SQL}),\n"
+    + """graded AS (
+  SELECT *, CASE WHEN value <> 0 THEN (moe / 1.96e0) / abs(value) END AS cv FROM long
+)
+SELECT census_tract_id, census_tract_vintage, year, measure, value, moe, cv,
+  CASE WHEN cv <= 0.12e0 THEN 'high' WHEN cv <= 0.40e0 THEN 'medium' WHEN cv IS NOT NULL THEN 'low' END AS reliability
+FROM graded"""
 )
