@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,39 +72,35 @@ def reduce_batch(batch: DataFrame) -> DataFrame:
     return latest_per_cell(batch, carry=("state_code", "released_at")).select(*CELL_COLUMNS)
 
 
-def merge_latest(winners: DataFrame, target: str) -> list[int]:
-    """Merge reduced batch rows into the latest-cell table; returns the years they touched.
+def merge_latest(batch: DataFrame, target: str, years: list[int]) -> None:
+    """Merge a batch's raw rows into the latest-cell table, reading and rewriting only ``years``.
 
-    Only the touched year partitions are read, merged and rewritten.
+    The batch and the stored rows of those years are reduced together to one
+    winner per cell, so the stored table never holds two rows of a cell.
     """
-    spark = winners.sparkSession
-    years = batch_years(winners)
-    if not years:
-        return years
+    spark = batch.sparkSession
+    rows = batch.select(*CELL_COLUMNS)
     if table_exists(spark, target):
-        merged = reduce_batch(read_latest_table(spark, target, years).unionByName(winners))
-    else:
-        merged = winners
+        rows = read_latest_table(spark, target, years).unionByName(rows)
     (
-        merged.write.mode("overwrite")
+        reduce_batch(rows)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(target)
     )
-    return years
 
 
 def upsert_latest(batch: DataFrame, target: str) -> list[int]:
     """Merge one batch of raw rows into the latest-cell table; returns the years it touched.
 
-    The batch is reduced once and kept for the two passes over it (its years,
-    then the merge), so the source files are read once per batch.
+    The years come from a one-column pass over the batch, which Parquet
+    prunes; the merge is the only pass that reduces the batch.
     """
-    winners = reduce_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return merge_latest(winners, target)
-    finally:
-        winners.unpersist()
+    years = batch_years(batch)
+    if years:
+        merge_latest(batch, target, years)
+    return years
 
 
 def start_latest_cells(

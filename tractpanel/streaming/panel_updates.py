@@ -10,7 +10,6 @@ nothing: no loss and no double counting.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +18,7 @@ from tractpanel.catalog import DEFAULT_CATALOG, Catalog
 from tractpanel.operators.cells import clean_values
 from tractpanel.operators.geography import PANEL_KEY
 from tractpanel.plans.panel import SurveyTables, build_panel, build_spine
-from tractpanel.streaming.latest_cells import merge_latest, read_cell_stream, read_latest_table, reduce_batch, table_exists
+from tractpanel.streaming.latest_cells import read_cell_stream, read_latest_table, table_exists, upsert_latest
 
 EMPTY_CELLS = "GEOID string, year int, variable string, estimate double, moe double"
 
@@ -62,20 +61,13 @@ class PanelStore:
     def apply_batch(self, batch: DataFrame) -> None:
         """Upsert a batch into the cell table, then rewrite the panel rows of the tract-years it touches.
 
-        The batch is reduced to one row per cell once and kept for the three
-        passes over it, so its source files are read once.
+        Besides the merge, the batch is only read for its (GEOID, year) keys,
+        a narrow pass that Parquet prunes to two columns.
         """
-        winners = reduce_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._apply(winners)
-        finally:
-            winners.unpersist()
-
-    def _apply(self, winners: DataFrame) -> None:
-        years = merge_latest(winners, self.cells_path)
+        years = upsert_latest(batch, self.cells_path)
         if not years:
             return
-        touched = winners.select("GEOID", "year").distinct()
+        touched = batch.select("GEOID", "year").distinct()
         current_cells = (
             read_latest_table(self.spark, self.cells_path, years)
             .join(touched, ["GEOID", "year"], "left_semi")
