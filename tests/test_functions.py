@@ -105,3 +105,46 @@ def test_coefficient_of_variation_and_bands(spark):
     for (c, _), e in zip(got, expected_cv):
         assert (c is None and e is None) or math.isclose(c, e, rel_tol=1e-12)
     assert [g for _, g in got] == ["high", "high", "medium", "medium", "low", None, None, None]
+
+
+def test_price_index_csv_reader_fails_on_malformed_lines(spark, scratch):
+    import os
+
+    from tractpanel.sources.tables import read_price_index_csv
+
+    good = os.path.join(scratch, "good.csv")
+    with open(good, "w") as f:
+        # Made-up index levels.
+        f.write("year,annual_cpi\n2010,200.0\n2011,210.5\n")
+    df = read_price_index_csv(spark, good)
+    assert df.dtypes == [("year", "int"), ("annual_cpi", "double")]
+    assert sorted(tuple(r) for r in df.collect()) == [(2010, 200.0), (2011, 210.5)]
+    bad = os.path.join(scratch, "bad.csv")
+    with open(bad, "w") as f:
+        f.write("year,annual_cpi\n2010,200.0\ntwenty-eleven,210.5\n")
+    with pytest.raises(Exception):
+        read_price_index_csv(spark, bad).collect()
+
+
+def test_price_ratio_join_and_adjustment(spark):
+    from tractpanel.operators.inflation import adjust_for_inflation, join_price_ratio, rebase_price_index
+
+    index = spark.createDataFrame([(2010, 200.0), (2015, 250.0)], "year int, annual_cpi double")
+    ratios = rebase_price_index(index, 2010)
+    df = spark.createDataFrame([(2010, 100.0), (2015, 100.0), (2030, 100.0), (2015, None)], "year int, v double")
+    out = join_price_ratio(df, ratios).select("year", "v", adjust_for_inflation(F.col("v"), F.col("ratio")).alias("a"))
+    got = sorted(((r["year"], r["v"], r["a"]) for r in out.collect()), key=lambda t: (t[0], t[1] is None))
+    assert got == [(2010, 100.0, 100.0), (2015, 100.0, 80.0), (2015, None, None), (2030, 100.0, None)]
+
+
+def test_format_by_prefix_covers_margins_and_adjusted_columns(spark):
+    from tractpanel.functions import format_by_prefix
+
+    df = spark.createDataFrame(
+        [(0.12345, 0.0625, 12.9, -3.7, 123456.0, 7.25)],
+        "fraction_x double, fraction_x_moe double, n_y double, n_y_moe double, median_z_2010adj double, other double",
+    )
+    r = format_by_prefix(df).first()
+    assert r["fraction_x"] == 0.123 and r["fraction_x_moe"] == 0.062
+    assert r["n_y"] == 12 and r["n_y_moe"] == -3
+    assert r["median_z_2010adj"] == 123000.0 and r["other"] == 7.25
