@@ -48,7 +48,8 @@ def write_manifest(spark: SparkSession, path: str, manifest: dict) -> None:
     record["written_at"] = dt.datetime.now(dt.timezone.utc).isoformat()
     line = json.dumps(record, sort_keys=True)
     (
-        spark.createDataFrame([(line,)], "value string")
+        spark.range(1)
+        .select(F.lit(line).alias("value"))
         .coalesce(1)
         .write.mode("append")
         .text(f"{path.rstrip('/')}/{MANIFEST_DIR}")

@@ -18,6 +18,7 @@ from tractpanel.catalog import DEFAULT_CATALOG, Catalog
 from tractpanel.operators.cells import clean_values
 from tractpanel.operators.geography import PANEL_KEY
 from tractpanel.plans.panel import SurveyTables, build_panel, build_spine
+from tractpanel.sources.local import local_frame
 from tractpanel.streaming.latest_cells import read_cell_stream, read_latest_table, table_exists, upsert_latest
 
 EMPTY_CELLS = "GEOID string, year int, variable string, estimate double, moe double"
@@ -48,11 +49,11 @@ class PanelStore:
         """Write every spine tract-year with empty measures, once."""
         if table_exists(self.spark, self.panel_path):
             return
-        empty = self.spark.createDataFrame([], EMPTY_CELLS)
+        empty = local_frame(self.spark, [], EMPTY_CELLS)
         self._panel(empty).write.mode("errorifexists").partitionBy("year").parquet(self.panel_path)
 
     def read(self, years: list[int] | None = None) -> DataFrame:
-        schema = self._panel(self.spark.createDataFrame([], EMPTY_CELLS)).schema
+        schema = self._panel(local_frame(self.spark, [], EMPTY_CELLS)).schema
         df = self.spark.read.schema(schema).parquet(self.panel_path)
         if years is not None:
             df = df.where(F.col("year").isin(years))
