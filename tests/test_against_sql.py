@@ -63,6 +63,21 @@ ODD_CASES = [
     "suppression_rate_by_state",
     "fraction_hs",
     "n_children_lt18",
+    "tract_spine",
+    "in_scope_states",
+    "select_survey_cells",
+    "tag_cells_by_recipe",
+    "attach_denominator",
+    "cells_as_of",
+    "unpivot_wide_extract",
+    "housing_measures_from_wide",
+    "tract_vintage_overlap",
+    "rebase_price_index",
+    "geography_rollup_counts",
+    "measure_change_between_years",
+    "panel_long",
+    "state_panel",
+    "measure_reliability",
 ]
 
 
