@@ -74,3 +74,16 @@ def test_area_panel_rows_and_state_level(spark, small_dir):
     )
     s = state.select("state_code", "census_tract_vintage", "year", "tract_count")
     assert s.exceptAll(by_state).count() == 0 and by_state.exceptAll(s).count() == 0
+
+
+def test_area_panel_scans_cells_once(spark, small_dir):
+    from tractpanel.plans import areas
+
+    df = areas.area_panel(SurveyTables.load(spark, small_dir), "county")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    plan = plan.split("== Initial Plan ==")[0]
+    assert plan.count("survey_cells.parquet") == 1
+    assert "ReusedExchange" in plan
+    assert "PythonUDF" not in plan and "EvalPython" not in plan
