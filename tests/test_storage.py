@@ -150,3 +150,24 @@ def test_stream_panel_updates_match_the_full_build(spark, small_dir, scratch):
     full = build_panel(t)
     got = store.read()
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_diff_panels_reports_each_change(spark):
+    schema = "census_tract_id string, census_tract_vintage string, year int, fraction_x double, n_y int"
+    # Made-up rows: one unchanged, one changed in both columns (one to NULL), one removed, one added.
+    old = spark.createDataFrame(
+        [("01", "2010", 2015, 0.5, 10), ("02", "2010", 2015, 0.25, 7), ("03", "2010", 2015, None, 1)], schema
+    )
+    new = spark.createDataFrame(
+        [("01", "2010", 2015, 0.5, 10), ("02", "2010", 2015, None, 8), ("04", "2020", 2021, 0.1, 2)], schema
+    )
+    got = sorted(
+        (tuple(r) for r in publish.diff_panels(old, new).collect()), key=lambda t: (t[0], t[3] or "")
+    )
+    assert got == [
+        ("02", "2010", 2015, "fraction_x", 0.25, None, "changed"),
+        ("02", "2010", 2015, "n_y", 7.0, 8.0, "changed"),
+        ("03", "2010", 2015, None, None, None, "removed"),
+        ("04", "2020", 2021, None, None, None, "added"),
+    ]
+    assert publish.diff_panels(new, new).count() == 0

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractpanel.catalog import DEFAULT_CATALOG, Catalog, dictionary_rows
+from tractpanel.operators.geography import PANEL_KEY
 from tractpanel.plans.panel import SurveyTables, build_panel, build_spine, panel_years
 from tractpanel.sources.package import (
     Package,
@@ -137,3 +138,56 @@ def refresh_missing_years(
 
 def manifest_json(package: Package) -> str:
     return json.dumps(package.manifest, sort_keys=True)
+
+
+def diff_panels(old: DataFrame, new: DataFrame, key: tuple[str, ...] = PANEL_KEY) -> DataFrame:
+    """What changed from one flat panel to another, one row per change.
+
+    ``change`` is "added" or "removed" for a key present on one side only
+    (``column_name`` and values NULL), or "changed" for each non-key column
+    whose value differs, NULL-safe, with the old and new values as doubles.
+    The two panels meet in one full outer join on the key. The per-column
+    comparison is a narrow explode of the joined row, so the diff costs one
+    shuffle of each side.
+    """
+    columns = [c for c in new.columns if c not in key]
+    missing = [c for c in columns if c not in old.columns]
+    if missing:
+        raise ValueError(f"old panel lacks columns {missing}")
+    o = old.select(*key, *[F.col(c).cast("double").alias(f"o_{c}") for c in columns], F.lit(True).alias("in_old"))
+    n = new.select(*key, *[F.col(c).cast("double").alias(f"n_{c}") for c in columns], F.lit(True).alias("in_new"))
+    joined = o.join(n, list(key), "full_outer")
+    entries = [
+        F.when(
+            ~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}")),
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"o_{c}").alias("old_value"),
+                F.col(f"n_{c}").alias("new_value"),
+            ),
+        )
+        for c in columns
+    ]
+    empty = F.struct(
+        F.lit(None).cast("string").alias("column_name"),
+        F.lit(None).cast("double").alias("old_value"),
+        F.lit(None).cast("double").alias("new_value"),
+    )
+    change_list = (
+        F.when(F.col("in_old").isNull(), F.array(empty))
+        .when(F.col("in_new").isNull(), F.array(empty))
+        .otherwise(F.filter(F.array(*entries), lambda e: e.isNotNull()))
+    )
+    kind = (
+        F.when(F.col("in_old").isNull(), F.lit("added"))
+        .when(F.col("in_new").isNull(), F.lit("removed"))
+        .otherwise(F.lit("changed"))
+    )
+    return joined.select(*key, kind.alias("change"), F.explode(change_list).alias("e")).select(
+        *key, "e.column_name", "e.old_value", "e.new_value", "change"
+    )
+
+
+def diff_package_versions(spark: SparkSession, old_path: str, old_version: str, new_path: str, new_version: str) -> DataFrame:
+    """:func:`diff_panels` between two stored package versions, each checked against its manifest."""
+    return diff_panels(read_package(spark, old_path, old_version).panel, read_package(spark, new_path, new_version).panel)
