@@ -104,7 +104,7 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel([tuple(r) for r in pairs.collect()])
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, out: str = "secrets", text: str = "text", least: float = 20.0) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, out: str = "secrets", text: str = "text", least: float = 12.0) -> DataFrame:
     """``docs`` with a column ``out``: the spans (kind, start, stop) of all secrets, by start.
 
     A token of 16 characters or more outside the fixed patterns is a secret

@@ -94,16 +94,17 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     whole = suffixes.agg(*sums).first()
     overall = (whole["bad"] + 0.5) / (whole["n"] + 1) if whole["n"] else 0.5
 
-    def shrunk(level: DataFrame, towards: Column) -> Column:
-        strength = prior_strength(level)
-        return (F.col("bad") + strength * towards) / (F.col("n") + strength)
-
-    by_suffix = suffixes.select("suffix", shrunk(suffixes, F.lit(overall)).alias("of_suffix"))
-    by_domain = domains.join(by_suffix, "suffix").select("domain", "suffix", shrunk(domains, F.col("of_suffix")).alias("of_domain"))
+    # A level's prior leaves out the pages of the group that it is for; they would count twice.
+    above = suffixes.select("suffix", F.col("n").alias("all_n"), F.col("bad").alias("all_bad"))
+    strength = prior_strength(suffixes)
+    prior = (F.col("all_bad") - F.col("bad") + strength * overall) / (F.col("all_n") - F.col("n") + strength)
+    domains = domains.join(above, "suffix").select("domain", "suffix", F.col("n").alias("all_n"), F.col("bad").alias("all_bad"), prior.alias("prior"))
+    strength = prior_strength(domains.select(F.col("all_n").alias("n"), F.col("all_bad").alias("bad")))
+    prior = (F.col("all_bad") - F.col("bad") + strength * F.col("prior")) / (F.col("all_n") - F.col("n") + strength)
     strength = prior_strength(hosts)
-    mean = (F.col("bad") + strength * F.col("of_domain")) / (F.col("n") + strength)
+    mean = (F.col("bad") + strength * prior) / (F.col("n") + strength)
     return (
-        hosts.join(by_domain, ["domain", "suffix"])
+        hosts.join(domains, ["domain", "suffix"])
         .withColumn("mean", mean)
         .withColumn("deviation", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("n") + strength + 1)))
         .select("host", "n", "bad", "mean", "deviation")
