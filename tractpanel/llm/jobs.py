@@ -13,6 +13,7 @@ from tractpanel.llm import (
     mixing,
     near_duplicates,
     quality,
+    repeated_passages,
     secret_scan,
     token_count,
     topk_search,
@@ -83,6 +84,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how much of it lies in 200-byte strings that occur elsewhere too, and a digest of the rest."""
+    cut = repeated_passages.remove_repeated(_read(spark, tables_dir, "documents"), digest=True)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", repeated_passages.hexadecimal("kept").alias("kept_sha256"))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Words, tokens and unknown words of every document.
 
