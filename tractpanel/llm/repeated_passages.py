@@ -62,7 +62,7 @@ def runs_of(data: bytes, size: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def sorted_runs(texts: DataFrame, size: int) -> DataFrame:
-    """Runs that may hold repeated windows: ``doc_id``, ``digit``, ``start``, ``stop``, ``equal`` and ``sorts``.
+    """Runs that may hold repeated windows: ``doc_id``, ``start``, ``stop``, ``equal`` and ``sorts``.
 
     ``equal`` marks a run that is repeated as a whole. ``sorts`` marks the
     first or last run of each kind, or both, where several kinds share a
@@ -92,28 +92,28 @@ def sorted_runs(texts: DataFrame, size: int) -> DataFrame:
         F.coalesce(same(F.col("before")), F.lit(False)) | F.coalesce(same(F.col("after")), F.lit(False))
         for same in (lambda other: other == F.col("whole"), lambda other: other != F.col("whole"))
     )
-    return near.select("doc_id", "digit", "start", "stop", equal.alias("equal"), sorts.alias("sorts")).where("equal or sorts")
+    return near.select("doc_id", "start", "stop", equal.alias("equal"), sorts.alias("sorts")).where("equal or sorts")
 
 
 def repeated_in_mixed_runs(texts: DataFrame, runs: DataFrame, size: int) -> DataFrame:
     """Spans (``doc_id``, ``start``, ``stop``) of repeated windows in runs that are not repeated as a whole."""
 
-    def windows(text: str | None, runs: list) -> list[tuple[int, bool, int, bytes]]:
+    def windows(text: str | None, runs: list) -> list[tuple[bool, int, list[int]]]:
         data = np.frombuffer((text or "").encode(), np.uint8)
         out = []
         for run in runs:
             part = Substrings(data[run["start"] : run["stop"] + size - 1])
-            out.append((run["digit"], not run["equal"], run["start"], part.windows(size).view(np.int64).tolist()))
+            out.append((not run["equal"], run["start"], part.windows(size).view(np.int64).tolist()))
         return out
 
-    listed = runs.where("sorts").groupBy("doc_id").agg(F.collect_list(F.struct("digit", "start", "stop", "equal")).alias("runs"))
-    hashes = text_function(windows, "array<struct<digit: bigint, asks: boolean, run: bigint, windows: array<bigint>>>")
+    listed = runs.where("sorts").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "equal")).alias("runs"))
+    hashes = text_function(windows, "array<struct<asks: boolean, run: bigint, windows: array<bigint>>>")
     every = (
         texts.join(listed, "doc_id")
         .select("doc_id", F.inline(hashes("text", "runs")))
-        .select("doc_id", "digit", "asks", "run", F.posexplode("windows").alias("at", "window"))
+        .select("doc_id", "asks", "run", F.posexplode("windows").alias("at", "window"))
     )
-    order = Window.partitionBy("digit", "window").orderBy("doc_id", "run")
+    order = Window.partitionBy("window").orderBy("doc_id", "run")
     found = every.withColumn("again", F.coalesce(F.lag("at").over(order), F.lead("at").over(order)).isNotNull()).where("again and asks")
     ends = found.groupBy("doc_id", "run").agg(F.min("at").alias("low"), F.max("at").alias("high"))
     return ends.select("doc_id", (F.col("run") + F.col("low")).alias("start"), (F.col("run") + F.col("high") + size).alias("stop"))
@@ -130,15 +130,20 @@ def joined(spans: list) -> list[tuple[int, int]]:
     return out
 
 
+def texts_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows that have an id."""
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(F.col("doc_id").isNotNull())
+
+
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 200) -> DataFrame:
     """``doc_id`` and ``spans``: the byte spans (start, stop) covered by repeated windows, for documents that have any.
 
     Windows do not cross documents, and overlapping occurrences count. Texts
     are taken as UTF-8 bytes; null texts and those shorter than ``size`` have
     no windows. Rows with a null id are left out; ids must be unique.
-    Strings are compared by two 64-bit hashes.
+    Strings are compared by 64-bit hashes.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(F.col("doc_id").isNotNull())
+    texts = texts_of(docs, doc_id, text)
     runs = sorted_runs(texts.where(F.octet_length("text") >= size), size).checkpoint()
     whole = runs.where("equal").select("doc_id", "start", (F.col("stop") + size - 1).alias("stop"))
     spans = whole.union(repeated_in_mixed_runs(texts, runs, size))
@@ -163,9 +168,9 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the text's bytes outside repeated windows.
 
     With ``digest``, ``kept`` is the SHA-256 of those bytes instead. See
-    :func:`repeated_spans` for what counts as repeated.
+    :func:`repeated_spans` for what counts as repeated, and for odd rows.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    texts = texts_of(docs, doc_id, text)  # as in repeated_spans, so that both joins share one shuffle of the texts
 
     def result(value: str | None, spans: list | None):
         *counts, kept = cut(value, spans)
