@@ -9,10 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def importable_by_workers() -> None:
-    """Add the folder that holds this package to the workers' path, for sessions started elsewhere."""
+#: Rows that reach Python together. Texts can be long, and Spark's default of 10,000 rows may not fit a worker.
+BATCH_ROWS = 1_000
+
+
+def prepare_workers() -> None:
+    """Set the active session up for text work in Python workers.
+
+    Batches shrink to ``BATCH_ROWS`` unless the session has a size of its
+    own. The folder of this package joins the workers' path, for sessions
+    that were started elsewhere.
+    """
+    session = SparkSession.active()
+    if session.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000":
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     folder = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    environment = SparkSession.active().sparkContext.environment
+    environment = session.sparkContext.environment
     known = environment.get("PYTHONPATH", "").split(os.pathsep)
     if folder not in known:
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, *known]))
@@ -24,7 +36,7 @@ def text_function(fn: Callable, returns: str) -> Callable[..., Column]:
     Marked nondeterministic so that a filter on the result does not make
     Spark run the function a second time.
     """
-    importable_by_workers()
+    prepare_workers()
     return F.udf(fn, returns, useArrow=True).asNondeterministic()
 
 

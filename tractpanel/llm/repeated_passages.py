@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractpanel.llm.columns import importable_by_workers, text_function
+from tractpanel.llm.columns import prepare_workers, text_function
 from tractpanel.llm.hashing import Substrings, mixed
 
 #: Windows of a text that are looked at together; bounds memory for very long texts.
@@ -61,38 +61,66 @@ def runs_of(data: bytes, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield digits[at].view(np.int64), whole.view(np.int64), start + offset, stop + offset
 
 
+def runs_in(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
+    """All runs of a batch: row, then as in :func:`runs_of`; and which come first of their kind, and how many of a kind there are."""
+    found, rows = [], []
+    for row, text in enumerate(batch.column("text")):
+        for run in runs_of((text.as_py() or "").encode(), size):
+            found.append(run)
+            rows.append(np.full(len(run[0]), row))
+    if not found:
+        return (np.empty(0, np.int64),) * 7
+    digit, whole, start, stop = map(np.concatenate, zip(*found, strict=True))
+    _, first, kind, number = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+    is_first = np.zeros(len(whole), bool)
+    is_first[first] = True
+    return np.concatenate(rows), digit, whole, start, stop, is_first, number[kind]
+
+
 def sorted_runs(texts: DataFrame, size: int) -> DataFrame:
     """Runs that may hold repeated windows: ``doc_id``, ``start``, ``stop``, ``equal`` and ``sorts``.
 
     ``equal`` marks a run that is repeated as a whole. ``sorts`` marks the
     first or last run of each kind, or both, where several kinds share a
-    first digit.
+    first digit. Of runs that are equal within one batch, only the first is
+    sorted, so a passage in a third of all texts does not fill one task.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                found, rows = [], []
-                for row, text in enumerate(part.column("text")):
-                    for run in runs_of((text.as_py() or "").encode(), size):
-                        found.append(run)
-                        rows.append(np.full(len(run[0]), row))
-                if found:
-                    ids = part.column("doc_id").take(pa.array(np.concatenate(rows)))
-                    columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
-                    yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "digit", "whole", "start", "stop"])
-
-    importable_by_workers()
+            row, digit, whole, start, stop, first, number = runs_in(batch, size)
+            ids = batch.column("doc_id").take(pa.array(row[first]))
+            columns = [pa.array(c[first]) for c in (digit, whole, start, stop, number > 1)]
+            yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "digit", "whole", "start", "stop", "known"])
+
+    prepare_workers()
     kind = texts.schema["doc_id"].dataType.simpleString()
     order = Window.partitionBy("digit").orderBy("whole", "doc_id", "start")
-    runs_table = texts.mapInArrow(runs, f"doc_id {kind}, {RUNS}")
+    runs_table = texts.mapInArrow(runs, f"doc_id {kind}, {RUNS}, known boolean")
     near = runs_table.withColumns({"before": F.lag("whole").over(order), "after": F.lead("whole").over(order)})
     equal, sorts = (
         F.coalesce(same(F.col("before")), F.lit(False)) | F.coalesce(same(F.col("after")), F.lit(False))
         for same in (lambda other: other == F.col("whole"), lambda other: other != F.col("whole"))
     )
-    return near.select("doc_id", "start", "stop", equal.alias("equal"), sorts.alias("sorts")).where("equal or sorts")
+    return near.select("doc_id", "start", "stop", (equal | F.col("known")).alias("equal"), sorts.alias("sorts")).where("equal or sorts")
+
+
+def repeated_within_batches(texts: DataFrame, size: int) -> DataFrame:
+    """Spans (``doc_id``, ``start``, ``stop``) of runs that have an equal one in their batch, joined per text."""
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, _, _, start, stop, _, number = runs_in(batch, size)
+            row, start, stop = (c[number > 1] for c in (row, start, stop + size - 1))
+            new = np.r_[True, (row[1:] != row[:-1]) | (start[1:] > stop[:-1])][: len(row)]
+            first = np.flatnonzero(new)
+            last = np.r_[first[1:], len(row)][: len(first)] - 1
+            ids = batch.column("doc_id").take(pa.array(row[first]))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(start[first]), pa.array(stop[last])], ["doc_id", "start", "stop"])
+
+    prepare_workers()
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(spans, f"doc_id {kind}, start long, stop long")
 
 
 def repeated_in_mixed_runs(texts: DataFrame, runs: DataFrame, size: int) -> DataFrame:
@@ -142,11 +170,15 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     are taken as UTF-8 bytes; null texts and those shorter than ``size`` have
     no windows. Rows with a null id are left out; ids must be unique.
     Strings are compared by 64-bit hashes.
+
+    ``docs`` is read more than once and must come in the same order each
+    time, as a stored table does. Write a computed table before.
     """
     texts = texts_of(docs, doc_id, text)
-    runs = sorted_runs(texts.where(F.octet_length("text") >= size), size).checkpoint()
+    long_enough = texts.where(F.octet_length("text") >= size)
+    runs = sorted_runs(long_enough, size).checkpoint()
     whole = runs.where("equal").select("doc_id", "start", (F.col("stop") + size - 1).alias("stop"))
-    spans = whole.union(repeated_in_mixed_runs(texts, runs, size))
+    spans = whole.union(repeated_within_batches(long_enough, size)).union(repeated_in_mixed_runs(texts, runs, size))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 

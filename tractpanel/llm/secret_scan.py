@@ -104,6 +104,20 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel([tuple(r) for r in pairs.collect()])
 
 
+def all_spans(text: str | None, model: RandomnessModel, least: float) -> list[tuple[str, int, int]]:
+    """Spans of the fixed patterns and, outside them, of tokens that the model takes for random."""
+    if not text:
+        return []
+    found = pattern_spans(text)
+    more = []
+    for m in TOKEN.finditer(text):
+        start, stop = m.span()
+        if any(c.isdigit() for c in m[0]) and not any(s < stop and start < e for _, s, e in found):
+            if model.score(m[0]) >= least:
+                more.append(("random", start, stop))
+    return sorted(found + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else found
+
+
 def find_secrets(docs: DataFrame, model: RandomnessModel, out: str = "secrets", text: str = "text", least: float = 12.0) -> DataFrame:
     """``docs`` with a column ``out``: the spans (kind, start, stop) of all secrets, by start.
 
@@ -113,36 +127,22 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, out: str = "secrets",
     column of that name; other columns stay.
     """
     models = docs.sparkSession.sparkContext.broadcast(model)
-
-    def scan(value: str | None) -> list[tuple[str, int, int]]:
-        if not value:
-            return []
-        found = pattern_spans(value)
-        more = []
-        for m in TOKEN.finditer(value):
-            start, stop = m.span()
-            if any(c.isdigit() for c in m[0]) and not any(s < stop and start < e for _, s, e in found):
-                if models.value.score(m[0]) >= least:
-                    more.append(("random", start, stop))
-        return sorted(found + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else found
-
-    return docs.withColumn(out, text_function(scan, SPANS)(text))
+    return docs.withColumn(out, text_function(lambda value: all_spans(value, models.value, least), SPANS)(text))
 
 
-def redact(docs: DataFrame, secrets: str = "secrets", text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every span of ``secrets`` replaced by ``mark``; overlapping spans become one mark."""
+def redact_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text", least: float = 12.0, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with ``mark`` in place of every secret of the text; overlapping spans become one mark."""
+    models = docs.sparkSession.sparkContext.broadcast(model)
 
-    def cut(value: str | None, spans) -> str | None:
-        if not value or not spans:
-            return value
+    def cut(value: str | None) -> str | None:
         out, at = [], 0
-        for s in spans:
-            if s["start"] >= at:
-                out += [value[at : s["start"]], mark]
-            at = max(at, s["stop"])
-        return "".join([*out, value[at:]])
+        for _, start, stop in all_spans(value, models.value, least):
+            if start >= at:
+                out += [value[at:start], mark]
+            at = max(at, stop)
+        return "".join([*out, value[at:]]) if out else value
 
-    return docs.withColumn(text, text_function(cut, "string")(text, secrets))
+    return docs.withColumn(text, text_function(cut, "string")(text))
 
 
 def spans_text(secrets: str, *kinds: str):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractpanel.llm.columns import importable_by_workers
+from tractpanel.llm.columns import prepare_workers
 
 #: Segments per vector, coarse to fine.
 RESOLUTIONS = (1, 4, 16)
@@ -115,7 +115,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block_rows: int =
                 columns = [names, *(np.concatenate([f[j] for f in found]) for j in (1, 2))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
-    importable_by_workers()
+    prepare_workers()
     found = pairs.select("v_ids", "v_values", "q_ids", "q_values").mapInArrow(search, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
