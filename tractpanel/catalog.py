@@ -29,11 +29,6 @@ SHAPES = ("share", "share_sum", "count_sum", "count_pair", "direct")
 SHARE_SHAPES = ("share", "share_sum")
 ROLES = ("numerator", "total", "value")
 
-# Upper bound on catalog rows. The catalog is configuration that shapes the
-# query plan (one output column per measure), so it is read to the driver; the
-# bound keeps a wrong table from being mistaken for it.
-MAX_CATALOG_ROWS = 10_000
-
 FIRST_YEAR = 2010
 LAST_YEAR = 2023
 
@@ -50,6 +45,8 @@ class Measure:
     first_year: int = FIRST_YEAR
     last_year: int = LAST_YEAR
     deflate: bool = False
+    #: Output name, title and description, for the data dictionary.
+    texts: tuple[tuple[str, str | None, str | None], ...] = ()
 
     def __post_init__(self) -> None:
         if self.shape not in SHAPES:
@@ -64,8 +61,8 @@ class Measure:
             raise ValueError(f"{self.name}: shape {self.shape} needs a total cell")
         if self.total is not None and self.total in self.numerators:
             raise ValueError(f"{self.name}: {self.total} is both a part and the total")
-        if self.total_output is not None and self.shape not in ("count_sum", "count_pair"):
-            raise ValueError(f"{self.name}: only count shapes emit their total")
+        if self.total_output is not None and self.total is None:
+            raise ValueError(f"{self.name}: there is no total to emit as {self.total_output}")
         if self.first_year > self.last_year:
             raise ValueError(f"{self.name}: empty year range")
 
@@ -226,21 +223,34 @@ class Catalog:
 DEFAULT_CATALOG = Catalog(DEFAULT_MEASURES)
 
 
-def catalog_from_frame(df: DataFrame, max_rows: int = MAX_CATALOG_ROWS) -> Catalog:
+def _texts(rows: list, name: str, total_output: str | None) -> tuple[tuple[str, str | None, str | None], ...]:
+    """Dictionary texts of a measure and of the total it emits, from rows that have any."""
+    found = {}
+    for r in sorted(rows, key=lambda r: r["variable"]):
+        output = total_output if r["role"] == "total" else name
+        if output and r["title"] is not None:
+            found.setdefault(output, (output, r["title"], r["description"]))
+    return tuple(found.values())
+
+
+def catalog_from_frame(df: DataFrame) -> Catalog:
     """Read a catalog table (``recipe_cells`` layout) into a :class:`Catalog`.
 
-    Rows repeated exactly count once. Measures keep the order of their first
+    The catalog shapes the query plan, one output column per measure, so it is
+    read to Spark's driver. Columns ``title`` and ``description`` are optional:
+    on a total's row they describe the count that it emits, on other rows the
+    measure. Rows repeated exactly count once. Measures keep the order of their first
     appearance in the default catalog, then by name, so output columns are
     stable whatever the table's row order.
     """
     rows = (
-        df.select("measure", "variable", "role", "shape", "first_year", "last_year", "deflate", "output_name")
+        df.select(
+            *("measure", "variable", "role", "shape", "first_year", "last_year", "deflate", "output_name"),
+            *(c if c in df.columns else F.lit(None).cast("string").alias(c) for c in ("title", "description")),
+        )
         .distinct()
-        .limit(max_rows + 1)
         .collect()
     )
-    if len(rows) > max_rows:
-        raise ValueError(f"catalog table has more than {max_rows} rows")
     grouped: dict[str, list] = {}
     for r in rows:
         grouped.setdefault(r["measure"], []).append(r)
@@ -259,7 +269,7 @@ def catalog_from_frame(df: DataFrame, max_rows: int = MAX_CATALOG_ROWS) -> Catal
         totals = [r for r in rs if r["role"] == "total"]
         if len(totals) > 1:
             raise ValueError(f"{name}: more than one total cell")
-        parts = tuple(sorted(r["variable"] for r in rs if r["role"] != "total"))
+        parts = tuple(sorted({r["variable"] for r in rs if r["role"] != "total"}))
         first, last = spans.pop()
         measures.append(
             Measure(
@@ -271,6 +281,7 @@ def catalog_from_frame(df: DataFrame, max_rows: int = MAX_CATALOG_ROWS) -> Catal
                 first_year=int(first),
                 last_year=int(last),
                 deflate=deflates.pop(),
+                texts=_texts(rs, name, totals[0]["output_name"] if totals else None),
             )
         )
     return Catalog(tuple(measures))
@@ -287,18 +298,18 @@ def wide_column_order(catalog: Catalog) -> list[str]:
     return cols
 
 
-# Titles and descriptions of the panel's non-margin columns, in our own words.
+# Titles and descriptions of the panel's non-margin columns.
 # Start years are appended from the catalog so the text cannot drift from it.
 KEY_TEXT: dict[str, tuple[str, str | None]] = {
     "census_tract_id": (
         "Census tract identifier",
-        "11-digit tract id (state, county, tract); unique only together with census_tract_vintage",
+        "State, county and tract number written together, 11 digits; the same id can name different areas in the two vintages",
     ),
     "census_tract_vintage": (
         "Census tract vintage",
-        "Decennial census whose boundaries define the tract: 2010 for survey years 2010-2019, 2020 for 2020-2029",
+        "Which tract boundaries the row follows: those of 2010 up to survey year 2019, those of 2020 after that",
     ),
-    "year": ("Year", "End year of the five-year survey period; 2019 covers 2015-2019"),
+    "year": ("Year", "Survey answers were collected over this year and the four before it"),
 }
 
 MEASURE_TEXT: dict[str, tuple[str, str | None]] = {
@@ -313,16 +324,16 @@ MEASURE_TEXT: dict[str, tuple[str, str | None]] = {
     "fraction_insured": ("Fraction of people insured", "Share of the civilian noninstitutionalized population with health insurance coverage"),
     "fraction_snap": (
         "Fraction of households receiving assistance",
-        "Share of households with public assistance income or food stamps/SNAP in the past 12 months",
+        "Of all households, those that had help from a cash welfare program or with buying food during the year before the interview",
     ),
     "fraction_fam_nospouse": (
-        "Fraction of family households with a single householder",
+        "Families without a married couple, as a fraction",
         "Share of family households whose householder has no spouse present",
     ),
     "fraction_employment": ("Fraction of the labor force employed", "Share of the civilian labor force that is employed"),
-    "n_housing_units": ("Number of housing units", "Separate living quarters, occupied or vacant"),
+    "n_housing_units": ("Number of housing units", "Houses, apartments and other homes, whether anyone lives there or not"),
     "median_home_value": ("Median value of owner-occupied homes", "Published median, in dollars of the survey year"),
-    "fraction_housing_renters": ("Fraction of occupied units rented", "Denominator is occupied housing units"),
+    "fraction_housing_renters": ("Fraction of occupied units rented", "Homes lived in by tenants, over all homes that are lived in"),
     "median_rent_to_income_percentage": (
         "Median gross rent as a percentage of income",
         "Published median over renter-occupied units; not adjusted for inflation",
@@ -353,6 +364,7 @@ MEASURE_TEXT: dict[str, tuple[str, str | None]] = {
 
 def dictionary_rows(catalog: Catalog = DEFAULT_CATALOG, base_year: int = 2010) -> list[tuple[int, str, str, str | None]]:
     """(position, variable_name, title, description) for every non-margin panel column."""
+    texts = MEASURE_TEXT | {o: (title, desc) for m in catalog for o, title, desc in m.texts}
     names = ["census_tract_id", "census_tract_vintage", "year"] + [
         c for c in wide_column_order(catalog) if not c.endswith("_moe")
     ]
@@ -364,11 +376,11 @@ def dictionary_rows(catalog: Catalog = DEFAULT_CATALOG, base_year: int = 2010) -
             title, desc = KEY_TEXT[name]
         elif name.endswith("_2010adj"):
             base = name[: -len("_2010adj")]
-            base_title = MEASURE_TEXT.get(base, (base, None))[0]
+            base_title = texts.get(base, (base, None))[0]
             title = f"{base_title} (in {base_year} dollars)"
             desc = f"{base} restated in base-year {base_year} dollars with the annual consumer price index"
         else:
-            title, desc = MEASURE_TEXT.get(name, (name.replace("_", " ").capitalize(), None))
+            title, desc = texts.get(name, (name.replace("_", " ").capitalize(), None))
             fy = first_years.get(name, default_first)
             if fy > default_first:
                 note = f"available from {fy} onwards"

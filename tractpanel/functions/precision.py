@@ -39,8 +39,8 @@ def round_decimals(x: Column, digits: int = 3) -> Column:
 
 
 def truncate_count(x: Column) -> Column:
-    """Whole number by truncation toward zero, as a 32-bit integer."""
-    return x.cast("int")
+    """Whole number by truncation toward zero, as a 32-bit integer; NULL beyond its range."""
+    return x.try_cast("int")
 
 
 def signif(x: Column, digits: int = 3) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractpanel.catalog import DEFAULT_CATALOG, catalog_from_frame, dictionary_frame
+from tractpanel.catalog import DEFAULT_CATALOG, Catalog, catalog_from_frame, dictionary_frame
 from tractpanel.operators import cells as cell_ops
 from tractpanel.operators import geography as geo
 from tractpanel.operators.inflation import rebase_price_index as _rebase_price_index
@@ -49,16 +49,22 @@ def select_survey_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _catalog_cells(spark: SparkSession, tables_dir: str, catalog: Catalog) -> DataFrame:
+    """Clean cells of the catalog's codes and years; both filters reach the scan."""
+    years = range(catalog.first_year, catalog.last_year + 1)
+    return cell_ops.clean_survey_cells(src.select_survey_cells(src.read_survey_cells(spark, tables_dir), years, variables=catalog.codes))
+
+
 def tag_cells_by_recipe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean cell labelled with every catalog measure it feeds and its role there."""
-    roles = catalog_from_frame(src.read_recipe_cells(spark, tables_dir)).to_frame(spark)
-    return cell_ops.tag_cells_by_recipe(clean_survey_cells(spark, tables_dir), roles)
+    catalog = catalog_from_frame(src.read_recipe_cells(spark, tables_dir))
+    return cell_ops.tag_cells_by_recipe(_catalog_cells(spark, tables_dir, catalog), catalog.to_frame(spark))
 
 
 def attach_denominator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each share numerator cell with its measure's total for the same tract and year."""
-    roles = catalog_from_frame(src.read_recipe_cells(spark, tables_dir)).to_frame(spark)
-    return cell_ops.attach_denominator(clean_survey_cells(spark, tables_dir), roles)
+    catalog = catalog_from_frame(src.read_recipe_cells(spark, tables_dir))
+    return cell_ops.attach_denominator(_catalog_cells(spark, tables_dir, catalog), catalog.to_frame(spark))
 
 
 DEFAULT_AS_OF = dt.datetime(2019, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
@@ -232,7 +238,7 @@ def rebase_dollar_medians(spark: SparkSession, tables_dir: str, base_year: int =
     wide = wide_measures(panel.panel_cells(t.cells, medians, ys), medians)
     completed = complete_on_spine(spine_years(panel.build_spine(t), ys), wide)
     ratios = _rebase_price_index(t.price_index, base_year, strict=False).select("year", "ratio")
-    joined = completed.join(F.broadcast(ratios), "year", "left")
+    joined = completed.join(ratios, "year", "left")
     return joined.select(
         "census_tract_id",
         "census_tract_vintage",

@@ -91,9 +91,15 @@ def clean_survey_cells(cells: DataFrame, moe_z: float = Z_90) -> DataFrame:
     return clean_values(latest, moe_z).select(*CELL_COLUMNS)
 
 
+def released_by(cells: DataFrame, moment: dt.datetime | str) -> DataFrame:
+    """Rows released up to a moment; one without a time zone, or text, is taken as UTC."""
+    at = dt.datetime.fromisoformat(moment) if isinstance(moment, str) else moment
+    return cells.where(F.col("released_at") <= F.lit(at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)))
+
+
 def cells_as_of(cells: DataFrame, as_of: dt.datetime | str, moe_z: float = Z_90) -> DataFrame:
     """The clean cells as they stood at ``as_of`` (UTC): only rows released by then count."""
-    return clean_survey_cells(cells.where(F.col("released_at") <= F.lit(as_of).cast("timestamp")), moe_z)
+    return clean_survey_cells(released_by(cells, as_of), moe_z)
 
 
 def clean_cell_values(cells: DataFrame, moe_z: float = Z_90) -> DataFrame:
@@ -105,14 +111,13 @@ def clean_cell_values(cells: DataFrame, moe_z: float = Z_90) -> DataFrame:
 def tag_cells(clean: DataFrame, roles: DataFrame) -> DataFrame:
     """Label each cell with every catalog measure it feeds and its role there.
 
-    ``roles`` is the catalog in table layout, whose size is bounded when it is
-    read, so it is broadcast and the join needs no shuffle of the cells. A
-    cell outside a measure's years is not tagged for it.
+    ``roles`` is the catalog in table layout. Spark broadcasts it by its size,
+    and the join then needs no shuffle of the cells. A cell outside a measure's years is not tagged for it.
     """
     extra = [c for c in ("total_output", "output_name") if c in roles.columns]
     r = roles.select("variable", "measure", "role", "shape", "first_year", "last_year", *extra)
     return (
-        clean.join(F.broadcast(r), "variable")
+        clean.join(r, "variable")
         .where(F.col("year").between(F.col("first_year"), F.col("last_year")))
     )
 
@@ -192,20 +197,15 @@ def check_cells(cells: DataFrame, first_year: int = 2010, last_year: int = 2023)
 
 
 def write_checked_cells(checked: DataFrame, path: str) -> tuple[str, str]:
-    """Write passing and failing rows in one pass, as two tables under ``path``.
+    """Write passing rows, unchanged, and failing rows with their reasons as two tables under ``path``.
 
-    The output is partitioned by ``outcome``: ``outcome=passed`` is the clean
-    cell table and ``outcome=quarantined`` the quarantine table with its
-    reasons. One pass means the raw extract is scanned once.
+    Returns the two folders. Either table can be empty. The checks are cheap,
+    so each table is written in a pass of its own, without a shuffle.
     """
-    (
-        checked.withColumn("outcome", F.when(F.col("reason").isNull(), "passed").otherwise("quarantined"))
-        .write.mode("errorifexists")
-        .partitionBy("outcome")
-        .parquet(path)
-    )
-    root = path.rstrip("/")
-    return f"{root}/outcome=passed", f"{root}/outcome=quarantined"
+    passed, quarantined = f"{path.rstrip('/')}/passed", f"{path.rstrip('/')}/quarantined"
+    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(passed)
+    checked.where(F.col("reason").isNotNull()).write.parquet(quarantined)
+    return passed, quarantined
 
 
 def restated_cells(cells: DataFrame) -> DataFrame:

@@ -18,10 +18,6 @@ from tractpanel.functions.geography import (
 SPINE_KEY = ("census_tract_id", "census_tract_vintage")
 PANEL_KEY = ("census_tract_id", "census_tract_vintage", "year")
 
-# The state lookup has one row per county; distinct state codes are few. The
-# bound guards the literal filter built from them.
-MAX_STATES = 1_000
-
 
 def in_scope_states(state_codes: DataFrame, territories: tuple[str, ...] = TERRITORY_NAMES) -> DataFrame:
     """Distinct (state_code, state_name) pairs, leaving out the territories by exact name."""
@@ -33,30 +29,26 @@ def in_scope_states(state_codes: DataFrame, territories: tuple[str, ...] = TERRI
 
 
 def in_scope_state_codes(state_codes: DataFrame, territories: tuple[str, ...] = TERRITORY_NAMES) -> list[str]:
-    """The in-scope state codes as a list, for literal filters that reach the Parquet scan."""
+    """The in-scope state codes as a list (two characters each), for literal filters that reach the Parquet scan."""
     rows = (
         state_codes.where(not_territory(F.col("state_name"), territories))
         .select("state_code")
         .distinct()
-        .limit(MAX_STATES + 1)
         .collect()
     )
-    if len(rows) > MAX_STATES:
-        raise ValueError(f"more than {MAX_STATES} distinct state codes: not a state lookup")
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
-def tract_spine(tract_list: DataFrame, state_codes: Iterable[str]) -> DataFrame:
+def tract_spine(tract_list: DataFrame, states: DataFrame) -> DataFrame:
     """The tracts that must appear in the panel: in-scope tracts of both vintages.
 
     One row per (census_tract_id, census_tract_vintage); a tract may appear in
-    both vintages. The state filter is a literal list, so it is pushed into the
-    tract-list scan. A repeated key fails the job: it would multiply panel rows.
+    both vintages. ``states`` has the ``state_code`` values in scope. A repeated key fails the job: it would multiply panel rows.
     """
     boundary_years = sorted(BOUNDARY_YEAR_OF_VINTAGE.values())
     tracts = (
         tract_list.where(F.col("boundary_year").isin(boundary_years))
-        .where(F.col("STATEFP").isin(sorted(set(state_codes))))
+        .join(states.select(F.col("state_code").alias("STATEFP")), "STATEFP", "left_semi")
         .select(
             F.col("GEOID").alias("census_tract_id"),
             vintage_of_boundary_year(F.col("boundary_year")).alias("census_tract_vintage"),

@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The index is one row per year; the bound makes the broadcast of it safe.
-MAX_INDEX_ROWS = 1_000
-
 
 def validate_price_index(price_index: DataFrame, base_year: int | None = 2010) -> None:
-    """Fail on a repeated or missing year, a missing base year, or an oversized table.
+    """Fail on a repeated or missing year, or a missing base year.
 
     One small aggregate over the index, run before the panel plan is built.
     """
@@ -20,8 +17,6 @@ def validate_price_index(price_index: DataFrame, base_year: int | None = 2010) -
         F.count_if(F.col("year").isNull()).alias("n_null_year"),
         F.count_if(F.col("year") == F.lit(base_year)).alias("n_base"),
     ).first()
-    if row["n"] > MAX_INDEX_ROWS:
-        raise ValueError(f"price index has {row['n']} rows; expected one per year")
     if row["n_null_year"]:
         raise ValueError("price index has a row without a year")
     if row["n_years"] != row["n"]:
@@ -34,11 +29,10 @@ def rebase_price_index(price_index: DataFrame, base_year: int = 2010, strict: bo
     """(year, annual_cpi, annual_cpi_<base>, ratio) with ``ratio = index(base) / index(year)``.
 
     Multiplying a nominal amount by ``ratio`` restates it in base-year dollars.
-    With ``strict`` the index is validated first and a missing base year
-    fails; otherwise the ratio is NULL when the base year is missing.
+    A repeated year fails. So does a missing base year with ``strict``;
+    otherwise the ratio is NULL then.
     """
-    if strict:
-        validate_price_index(price_index, base_year)
+    validate_price_index(price_index, base_year if strict else None)
     base = price_index.where(F.col("year") == F.lit(base_year)).select(F.max("annual_cpi")).scalar()
     base_col = f"annual_cpi_{base_year}"
     return price_index.select(
@@ -49,12 +43,8 @@ def rebase_price_index(price_index: DataFrame, base_year: int = 2010, strict: bo
 
 
 def join_price_ratio(df: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Look up each row's ratio by year; a year missing from the index gets NULL.
-
-    The index has at most one row per year (validated and bounded), so it is
-    broadcast.
-    """
-    return df.join(F.broadcast(ratios.select("year", "ratio")), "year", "left")
+    """Look up each row's ratio by year; a year missing from the index gets NULL."""
+    return df.join(ratios.select("year", "ratio"), "year", "left")
 
 
 def adjust_for_inflation(value: F.Column, ratio: F.Column) -> F.Column:

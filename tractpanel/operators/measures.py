@@ -63,7 +63,7 @@ def measure_values(parts: DataFrame) -> DataFrame:
     """Value, margin and the share inputs (n, mn, d, md) of each measure, in long form.
 
     ``value``/``moe`` are the measure; ``total_value``/``total_moe`` the total
-    a count shape also emits. Rows holding only a total cell give no measure:
+    that some measures emit too. Rows holding only a total cell give no measure:
     the total is reported only alongside its parts.
     """
     shape = F.col("shape")
@@ -77,7 +77,7 @@ def measure_values(parts: DataFrame) -> DataFrame:
     mn = F.when(single, F.col("part_moe")).otherwise(summed_mn)
     d, md = F.col("total_est"), F.col("total_moe")
     is_share = shape.isin("share", "share_sum")
-    emits_total = shape.isin("count_sum", "count_pair")
+    emits_total = F.col("total_output").isNotNull()
     return (
         parts.where(F.col("part_n") > 0)
         .select(
@@ -123,11 +123,11 @@ def long_measure_values(clean: DataFrame, catalog: Catalog, filter_codes: bool =
 def with_adjusted(values: DataFrame, catalog: Catalog, ratios: DataFrame) -> DataFrame:
     """Add ``value_adj``: the unrounded value in base-year dollars for measures flagged to deflate.
 
-    The index is small and bounded, so it is broadcast onto the long rows,
-    which keeps their (GEOID, year) partitioning.
+    The index has one row per year, so Spark broadcasts it onto the long rows
+    by its size, which keeps their (GEOID, year) partitioning.
     """
     deflated = [m.name for m in catalog if m.deflate]
-    joined = values.join(F.broadcast(ratios.select("year", "ratio")), "year", "left")
+    joined = values.join(ratios.select("year", "ratio"), "year", "left")
     return joined.withColumn(
         "value_adj", F.when(F.col("measure").isin(deflated), F.col("value") * F.col("ratio"))
     ).drop("ratio")
@@ -202,12 +202,6 @@ def wide_measures(
     return widen(values, catalog)
 
 
-def wide_share_inputs(clean: DataFrame, catalog: Catalog) -> DataFrame:
-    """Long (GEOID, year, measure, n, mn, d, md) for the share measures of a catalog."""
-    shares = Catalog(tuple(m for m in catalog if m.shape in ("share", "share_sum")))
-    return long_measure_values(clean, shares).select("GEOID", "year", "measure", "n", "mn", "d", "md")
-
-
 def complete_on_spine(spine_years: DataFrame, wide: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
     """Give every spine tract-year a row: tracts without data get NULLs, data outside the spine is dropped.
 

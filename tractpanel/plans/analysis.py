@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractpanel.catalog import Catalog
+from tractpanel.catalog import FIRST_YEAR, LAST_YEAR, Catalog
 from tractpanel.functions.geography import vintage_of_year
 from tractpanel.functions.uncertainty import coefficient_of_variation, moe_of_difference, reliability_class
 from tractpanel.operators.geography import PANEL_KEY, spine_years
@@ -102,7 +102,7 @@ def measure_null_coverage(flat: DataFrame, catalog: Catalog) -> DataFrame:
 def panel_property_checks(flat: DataFrame, spine_yrs: DataFrame, catalog: Catalog) -> DataFrame:
     """Violation counts of the panel's stated properties; zero means the property holds."""
     year, vintage = F.col("year"), F.col("census_tract_vintage")
-    vintage_ok = vintage.eqNullSafe(vintage_of_year(year)) & year.between(2010, 2029)
+    vintage_ok = vintage.eqNullSafe(vintage_of_year(year)) & year.between(FIRST_YEAR, LAST_YEAR)
     fractions = [c for c in value_columns(catalog) if c.startswith("fraction_")]
     out_of_range = sum(
         (F.when(F.col(c).isNotNull() & ((F.col(c) < 0) | (F.col(c) > 1)), 1).otherwise(0) for c in fractions),

@@ -13,12 +13,10 @@ from tractpanel.operators.rollup import long_from_wide, rollup_counts, rollup_sh
 from tractpanel.plans.panel import SurveyTables, build_spine, panel_cells, panel_years
 from tractpanel.sources.local import local_frame
 
-COUNT_MEASURES = ("n_children_lt18", "n_household_lt18", "n_housing_units")
-
 
 def count_catalog(catalog: Catalog = DEFAULT_CATALOG) -> Catalog:
     """The catalog's measures whose outputs are counts, which add up across tracts."""
-    return catalog.select([m for m in COUNT_MEASURES if m in catalog.by_name])
+    return Catalog(tuple(m for m in catalog if m.shape in ("count_sum", "count_pair") or m.shape == "direct" and m.name.startswith("n_")))
 
 
 def share_catalog(catalog: Catalog = DEFAULT_CATALOG) -> Catalog:

@@ -12,16 +12,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractpanel.catalog import DEFAULT_CATALOG, Catalog, Measure, dictionary_rows, wide_column_order
+from tractpanel.catalog import DEFAULT_CATALOG, FIRST_YEAR, LAST_YEAR, Catalog, Measure, dictionary_rows, wide_column_order
+from tractpanel.functions.cleaning import Z_90
 from tractpanel.functions.precision import formatter_for
-from tractpanel.operators.cells import clean_cell_values
+from tractpanel.operators.cells import clean_cell_values, released_by
 from tractpanel.operators.geography import (
     PANEL_KEY,
-    in_scope_state_codes,
+    in_scope_states,
     spine_years,
     tract_spine,
 )
@@ -29,6 +31,7 @@ from tractpanel.operators.inflation import rebase_price_index
 from tractpanel.operators.measures import complete_on_spine, wide_measures
 from tractpanel.sources.tables import (
     read_price_index,
+    read_price_index_csv,
     read_state_codes,
     read_survey_cells,
     read_tract_list,
@@ -47,27 +50,46 @@ class SurveyTables:
     state_codes: DataFrame
     price_index: DataFrame
 
-    @classmethod
-    def load(cls, spark: SparkSession, tables_dir: str) -> SurveyTables:
-        return cls(
-            cells=read_survey_cells(spark, tables_dir),
-            tract_list=read_tract_list(spark, tables_dir),
-            state_codes=read_state_codes(spark, tables_dir),
-            price_index=read_price_index(spark, tables_dir),
-        )
+    @staticmethod
+    def load(spark: SparkSession, tables_dir: str, price_index_csv: str | None = None) -> SurveyTables:
+        """The tables of a folder; ``price_index_csv`` names a file (``year,annual_cpi``) to use for prices."""
+        return StoredTables(spark, tables_dir, price_index_csv)
+
+
+class StoredTables(SurveyTables):
+    """Tables of a folder, each opened when it is first used, so a job needs only those it reads."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, price_index_csv: str | None) -> None:
+        self.__dict__.update(spark=spark, tables_dir=tables_dir, price_index_csv=price_index_csv)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return read_survey_cells(self.spark, self.tables_dir)
+
+    @cached_property
+    def tract_list(self) -> DataFrame:
+        return read_tract_list(self.spark, self.tables_dir)
+
+    @cached_property
+    def state_codes(self) -> DataFrame:
+        return read_state_codes(self.spark, self.tables_dir)
 
-    def with_cells(self, cells: DataFrame) -> SurveyTables:
-        return SurveyTables(cells, self.tract_list, self.state_codes, self.price_index)
+    @cached_property
+    def price_index(self) -> DataFrame:
+        if self.price_index_csv:
+            return read_price_index_csv(self.spark, self.price_index_csv)
+        return read_price_index(self.spark, self.tables_dir)
 
 
 def panel_years(catalog: Catalog, years: Iterable[int] | None = None) -> list[int]:
+    """The survey years to build, within those that the tract lists serve."""
     wanted = range(catalog.first_year, catalog.last_year + 1) if years is None else years
-    return sorted({int(y) for y in wanted})
+    return sorted({int(y) for y in wanted if FIRST_YEAR <= y <= LAST_YEAR})
 
 
 def build_spine(tables: SurveyTables) -> DataFrame:
     """The tract spine of in-scope states, with a fail-fast check on repeated keys."""
-    return tract_spine(tables.tract_list, in_scope_state_codes(tables.state_codes))
+    return tract_spine(tables.tract_list, in_scope_states(tables.state_codes))
 
 
 def panel_cells(
@@ -75,16 +97,18 @@ def panel_cells(
     catalog: Catalog,
     years: Iterable[int],
     as_of: dt.datetime | str | None = None,
+    moe_z: float = Z_90,
 ) -> DataFrame:
     """Current clean values of the catalog's cells for the given years.
 
     Year and code filters are literal lists and reach the Parquet scan; an
-    ``as_of`` moment keeps only rows released by then.
+    ``as_of`` moment (UTC) keeps only rows released by then. ``moe_z`` is the z
+    value of the stored margins' confidence level: 1.645 for 90%, 1.96 for 95%.
     """
     raw = select_survey_cells(cells, years=years, variables=catalog.codes)
     if as_of is not None:
-        raw = raw.where(F.col("released_at") <= F.lit(as_of).cast("timestamp"))
-    return clean_cell_values(raw)
+        raw = released_by(raw, as_of)
+    return clean_cell_values(raw, moe_z)
 
 
 def measure_table(
@@ -110,9 +134,10 @@ def _panel_frame(
     cells: DataFrame | None,
     spine: DataFrame | None,
     formatted: bool,
+    moe_z: float,
 ) -> DataFrame:
     ys = panel_years(catalog, years)
-    clean = cells if cells is not None else panel_cells(tables.cells, catalog, ys, as_of)
+    clean = cells if cells is not None else panel_cells(tables.cells, catalog, ys, as_of, moe_z)
     ratios = None
     if any(m.deflate for m in catalog):
         ratios = rebase_price_index(tables.price_index, BASE_YEAR, strict=True)
@@ -128,6 +153,7 @@ def unformatted_panel(
     as_of: dt.datetime | str | None = None,
     cells: DataFrame | None = None,
     spine: DataFrame | None = None,
+    moe_z: float = Z_90,
 ) -> DataFrame:
     """The flat panel at full precision: keys, then per output its value, margin and any 2010 dollars.
 
@@ -135,7 +161,7 @@ def unformatted_panel(
     place of reading the survey extract; ``spine`` a precomputed spine.
     Dollar medians are restated from their unrounded values.
     """
-    completed = _panel_frame(tables, catalog, years, as_of, cells, spine, formatted=False)
+    completed = _panel_frame(tables, catalog, years, as_of, cells, spine, formatted=False, moe_z=moe_z)
     cols = [F.col(k) for k in PANEL_KEY] + [F.col(n).cast("double").alias(n) for n in wide_column_order(catalog)]
     return completed.select(*cols)
 
@@ -158,7 +184,7 @@ def published_types(flat: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> Data
     meta = column_metadata(catalog)
     cols = []
     for name in flat.columns:
-        c = F.col(name).cast("int") if name.startswith("n_") else F.col(name)
+        c = F.col(name).try_cast("int") if name.startswith("n_") else F.col(name)
         cols.append(c.alias(name, metadata=meta.get(name, {})))
     return flat.select(*cols)
 
@@ -179,13 +205,14 @@ def build_panel(
     as_of: dt.datetime | str | None = None,
     cells: DataFrame | None = None,
     spine: DataFrame | None = None,
+    moe_z: float = Z_90,
 ) -> DataFrame:
     """The published flat panel: formatted values, ``n_*`` as integers, metadata on every column.
 
     Formatting happens in the engine's long form, before the widening
     aggregate, so each rounding rule is generated once.
     """
-    completed = _panel_frame(tables, catalog, years, as_of, cells, spine, formatted=True)
+    completed = _panel_frame(tables, catalog, years, as_of, cells, spine, formatted=True, moe_z=moe_z)
     flat = completed.select(*[F.col(k) for k in PANEL_KEY], *[F.col(n) for n in wide_column_order(catalog)])
     return published_types(flat, catalog)
 

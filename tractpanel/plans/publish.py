@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,10 +135,6 @@ def refresh_missing_years(
     return read_package(spark, path)
 
 
-def manifest_json(package: Package) -> str:
-    return json.dumps(package.manifest, sort_keys=True)
-
-
 def diff_panels(old: DataFrame, new: DataFrame, key: tuple[str, ...] = PANEL_KEY) -> DataFrame:
     """What changed from one flat panel to another, one row per change.
 

@@ -12,13 +12,14 @@ deleted to update it.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tractpanel.sources.records import append_record, newest_record
+
 MANIFEST_DIR = "_manifest"
 PROPERTIES = ("name", "title", "version", "homepage", "description")
 
@@ -42,34 +43,19 @@ class Package:
 
 def write_manifest(spark: SparkSession, path: str, manifest: dict) -> None:
     """Append a manifest record; the one with the highest ``sequence`` is current."""
-    prev = read_manifest(spark, path, missing_ok=True)
-    record = dict(manifest)
-    record["sequence"] = (prev["sequence"] + 1) if prev else 1
-    record["written_at"] = dt.datetime.now(dt.timezone.utc).isoformat()
-    line = json.dumps(record, sort_keys=True)
-    (
-        spark.range(1)
-        .select(F.lit(line).alias("value"))
-        .coalesce(1)
-        .write.mode("append")
-        .text(f"{path.rstrip('/')}/{MANIFEST_DIR}")
-    )
+    written = {"written_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+    append_record(spark, f"{path.rstrip('/')}/{MANIFEST_DIR}", manifest | written)
 
 
 def read_manifest(spark: SparkSession, path: str, missing_ok: bool = False) -> dict | None:
-    """The current manifest of a package, or None (with ``missing_ok``) when there is none."""
-    try:
-        lines = spark.read.text(f"{path.rstrip('/')}/{MANIFEST_DIR}").collect()
-    except Exception as exc:
-        if missing_ok:
-            return None
-        raise FileNotFoundError(f"no manifest in package {path}") from exc
-    if not lines:
-        if missing_ok:
-            return None
+    """The current manifest of a package, or None (with ``missing_ok``) when there is none.
+
+    A manifest that exists but cannot be read is an error in either case.
+    """
+    manifest = newest_record(spark, f"{path.rstrip('/')}/{MANIFEST_DIR}")
+    if manifest is None and not missing_ok:
         raise FileNotFoundError(f"no manifest in package {path}")
-    records = [json.loads(r[0]) for r in lines]
-    return max(records, key=lambda r: r["sequence"])
+    return manifest
 
 
 def schema_record(df: DataFrame) -> list[dict]:
@@ -107,10 +93,7 @@ def stored_years(spark: SparkSession, path: str, manifest: dict | None) -> list[
     """Years both listed in the manifest and present as partitions."""
     if manifest is None:
         return []
-    try:
-        on_disk = {r[0] for r in spark.read.parquet(path).select("year").distinct().collect()}
-    except Exception:
-        return []
+    on_disk = {r[0] for r in read_panel_rows(spark, path, manifest).select("year").distinct().collect()}
     return sorted(int(y) for y in manifest.get("years", []) if y in on_disk)
 
 

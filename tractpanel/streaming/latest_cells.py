@@ -1,11 +1,10 @@
 """Keep a table of the latest published value of every cell, fed by a stream of survey rows.
 
-Each micro-batch is reduced to its winner per cell, merged with the stored
-rows of the years it touches and written back with dynamic partition
-overwrite, so only those year partitions are replaced. The merge keeps the
+Each micro-batch is merged with the stored rows of the tract buckets that it
+touches, and only those buckets are written again. The merge keeps the
 lexicographic maximum of (released_at, estimate, margin), which does not
 depend on arrival order and gives the same table when a batch is replayed
-after a restart: the stream is at-least-once, the table exactly-once.
+after a restart. A batch becomes visible in one step, when all of it is stored.
 """
 
 from __future__ import annotations
@@ -13,15 +12,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractpanel.operators.cells import CELL_COLUMNS, latest_per_cell
 from tractpanel.sources.schemas import SURVEY_CELLS_SCHEMA
-
-# Bound on the distinct years one batch may touch; a survey batch spans a
-# handful of release years.
-MAX_YEARS_PER_BATCH = 1_000
+from tractpanel.streaming.versioned import VersionedTable
 
 
 def stream_source(path: str) -> tuple[str, str | None]:
@@ -44,63 +39,27 @@ def read_cell_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
-def batch_years(df: DataFrame) -> list[int]:
-    rows = df.select("year").distinct().limit(MAX_YEARS_PER_BATCH + 1).collect()
-    if len(rows) > MAX_YEARS_PER_BATCH:
-        raise ValueError("a batch touches more years than a survey release can")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def latest_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored latest-cell table; it need not exist yet."""
+    return VersionedTable(spark, path, SURVEY_CELLS_SCHEMA, "GEOID")
 
 
-def read_latest_table(spark: SparkSession, path: str, years: list[int] | None = None) -> DataFrame:
+def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored latest-cell table in its declared column order."""
-    df = spark.read.schema(SURVEY_CELLS_SCHEMA).parquet(path)
-    if years is not None:
-        df = df.where(F.col("year").isin(years))
-    return df.select(*CELL_COLUMNS)
+    return latest_table(spark, path).read().select(*CELL_COLUMNS)
 
 
-def reduce_batch(batch: DataFrame) -> DataFrame:
-    """One row per cell key of a batch: its winning raw row (latest release, larger estimate, larger margin)."""
-    return latest_per_cell(batch, carry=("state_code", "released_at")).select(*CELL_COLUMNS)
+def upsert_latest(batch: DataFrame, table: VersionedTable) -> list[int]:
+    """Merge one batch of raw rows into the latest-cell table; returns the buckets it touched.
 
-
-def merge_latest(batch: DataFrame, target: str, years: list[int]) -> None:
-    """Merge a batch's raw rows into the latest-cell table, reading and rewriting only ``years``.
-
-    The batch and the stored rows of those years are reduced together to one
-    winner per cell, so the stored table never holds two rows of a cell.
-    """
-    spark = batch.sparkSession
-    rows = batch.select(*CELL_COLUMNS)
-    if table_exists(spark, target):
-        rows = read_latest_table(spark, target, years).unionByName(rows)
-    (
-        reduce_batch(rows)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(target)
-    )
-
-
-def upsert_latest(batch: DataFrame, target: str) -> list[int]:
-    """Merge one batch of raw rows into the latest-cell table; returns the years it touched.
-
-    The years come from a one-column pass over the batch, which Parquet
-    prunes; the merge is the only pass that reduces the batch.
+    Batch and stored rows are reduced together to one winner per cell, so the
+    table never holds two rows of a cell.
     """
-    years = batch_years(batch)
-    if years:
-        merge_latest(batch, target, years)
-    return years
+    buckets = table.touched(batch)
+    if buckets:
+        rows = table.read(buckets).select(*CELL_COLUMNS).unionByName(batch.select(*CELL_COLUMNS))
+        table.replace(buckets, latest_per_cell(rows, carry=("state_code", "released_at")).select(*CELL_COLUMNS))
+    return buckets
 
 
 def start_latest_cells(
@@ -113,10 +72,9 @@ def start_latest_cells(
 ) -> StreamingQuery:
     """Start the stream that upserts ``source`` rows into ``target``; restartable from ``checkpoint``."""
     stream = read_cell_stream(spark, source, max_files_per_trigger)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, _epoch: upsert_latest(df, target))
-        .option("checkpointLocation", checkpoint)
-    )
+    table = latest_table(spark, target)
+    writer = stream.writeStream.foreachBatch(lambda df, _epoch: upsert_latest(df, table))
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

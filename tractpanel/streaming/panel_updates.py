@@ -1,11 +1,10 @@
 """Keep the published panel current as survey releases arrive on a stream.
 
-Per micro-batch: the raw rows are upserted into the latest-cell table, the
-tract-years they touch are recomputed from that table with the same panel
-plan as a full build, and those rows replace their old versions in the
-stored panel (dynamic overwrite of the touched year partitions). Every step
-reads the stored state, so replaying a batch after a restart changes
-nothing: no loss and no double counting.
+Per micro-batch, the raw rows are merged into the latest-cell table. The panel
+rows of the tract buckets that they touch are then computed anew from that
+table, with the same plan as a full build, and replace the old ones. Every
+step starts from the stored state, so replaying a batch after a restart
+changes nothing.
 """
 
 from __future__ import annotations
@@ -16,75 +15,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tractpanel.catalog import DEFAULT_CATALOG, Catalog
 from tractpanel.operators.cells import clean_values
-from tractpanel.operators.geography import PANEL_KEY
 from tractpanel.plans.panel import SurveyTables, build_panel, build_spine
 from tractpanel.sources.local import local_frame
-from tractpanel.streaming.latest_cells import read_cell_stream, read_latest_table, table_exists, upsert_latest
+from tractpanel.streaming.latest_cells import latest_table, read_cell_stream, upsert_latest
+from tractpanel.streaming.versioned import VersionedTable
 
 EMPTY_CELLS = "GEOID string, year int, variable string, estimate double, moe double"
 
 
 class PanelStore:
-    """A stored panel (flat, partitioned by year) and the latest-cell table behind it."""
+    """A stored flat panel and the latest-cell table behind it, both bucketed by tract."""
 
     def __init__(self, tables: SurveyTables, root: str, catalog: Catalog = DEFAULT_CATALOG):
         self.tables = tables
-        self.root = root.rstrip("/")
         self.catalog = catalog
-        self.spark: SparkSession = tables.cells.sparkSession
+        self.spark: SparkSession = tables.tract_list.sparkSession
         self.spine = build_spine(tables)
+        self.empty = self._panel(local_frame(self.spark, [], EMPTY_CELLS), self.spine)
+        self.cells = latest_table(self.spark, f"{root.rstrip('/')}/cells")
+        self.panel = VersionedTable(self.spark, f"{root.rstrip('/')}/panel", self.empty.schema, "census_tract_id")
 
-    @property
-    def cells_path(self) -> str:
-        return f"{self.root}/cells"
-
-    @property
-    def panel_path(self) -> str:
-        return f"{self.root}/panel"
-
-    def _panel(self, cells: DataFrame, years: list[int] | None = None) -> DataFrame:
-        return build_panel(self.tables, self.catalog, years=years, cells=cells, spine=self.spine)
+    def _panel(self, cells: DataFrame, spine: DataFrame) -> DataFrame:
+        return build_panel(self.tables, self.catalog, cells=cells, spine=spine)
 
     def initialise(self) -> None:
         """Write every spine tract-year with empty measures, once."""
-        if table_exists(self.spark, self.panel_path):
-            return
-        empty = local_frame(self.spark, [], EMPTY_CELLS)
-        self._panel(empty).write.mode("errorifexists").partitionBy("year").parquet(self.panel_path)
+        if not self.panel.folders():
+            self.panel.replace(list(range(self.panel.buckets)), self.empty)
 
-    def read(self, years: list[int] | None = None) -> DataFrame:
-        schema = self._panel(local_frame(self.spark, [], EMPTY_CELLS)).schema
-        df = self.spark.read.schema(schema).parquet(self.panel_path)
-        if years is not None:
-            df = df.where(F.col("year").isin(years))
-        return df.select(*schema.fieldNames())
+    def read(self) -> DataFrame:
+        return self.panel.read()
 
     def apply_batch(self, batch: DataFrame) -> None:
-        """Upsert a batch into the cell table, then rewrite the panel rows of the tract-years it touches.
-
-        Besides the merge, the batch is only read for its (GEOID, year) keys,
-        a narrow pass that Parquet prunes to two columns.
-        """
-        years = upsert_latest(batch, self.cells_path)
-        if not years:
+        """Merge a batch into the cell table, then compute the panel of the tract buckets it touches."""
+        buckets = upsert_latest(batch, self.cells)
+        if not buckets:
             return
-        touched = batch.select("GEOID", "year").distinct()
-        current_cells = (
-            read_latest_table(self.spark, self.cells_path, years)
-            .join(touched, ["GEOID", "year"], "left_semi")
-            .select("GEOID", "year", "variable", "estimate", "moe")
-        )
-        recomputed = self._panel(clean_values(current_cells), years).join(
-            touched.withColumnRenamed("GEOID", "census_tract_id"), ["census_tract_id", "year"], "left_semi"
-        )
-        kept = self.read(years).join(recomputed.select(*PANEL_KEY), list(PANEL_KEY), "left_anti")
-        (
-            kept.unionByName(recomputed)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(self.panel_path)
-        )
+        current = self.cells.read(buckets).where(F.col("variable").isin(list(self.catalog.codes)))
+        current = current.select("GEOID", "year", "variable", "estimate", "moe")
+        spine = self.spine.where(self.panel.bucket().isin(buckets))
+        self.panel.replace(buckets, self._panel(clean_values(current), spine))
 
 
 def start_panel_updates(

@@ -1,0 +1,55 @@
+"""A stored table that is replaced bucket by bucket and never changed in place.
+
+Rows are spread over buckets by a hash of their tract. An update writes the
+buckets that it touches into a new folder and then appends one small record
+that says which folder holds each bucket. Readers follow the newest record, so
+an update that stops half-way changes nothing, and running it again is safe.
+Folders that no record points to any more can be removed by whoever looks
+after the storage.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tractpanel.sources.records import append_record, newest_record
+
+
+class VersionedTable:
+    """Rows of ``schema`` below ``path``, bucketed by the column ``tract``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, tract: str, buckets: int = 16) -> None:
+        self.spark, self.path, self.schema, self.tract, self.buckets = spark, path.rstrip("/"), schema, tract, buckets
+
+    def bucket(self, tract: str | None = None) -> Column:
+        """The bucket of a tract id; null ids have one too."""
+        return F.pmod(F.xxhash64(tract or self.tract), F.lit(self.buckets)).cast("int")
+
+    def touched(self, rows: DataFrame, tract: str | None = None) -> list[int]:
+        """The buckets that some rows belong to, at most as many as the table has."""
+        return sorted(r[0] for r in rows.select(self.bucket(tract)).distinct().collect())
+
+    def folders(self) -> dict[str, str]:
+        """Bucket to folder, as the newest record says; empty before the first update."""
+        record = newest_record(self.spark, f"{self.path}/current")
+        return record["buckets"] if record else {}
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows of the given buckets, or of all."""
+        held = [f"{self.path}/{d}/bucket={b}" for b, d in self.folders().items() if buckets is None or int(b) in buckets]
+        return self.spark.read.schema(self.schema).parquet(*held) if held else self.spark.createDataFrame([], self.schema)
+
+    def replace(self, buckets: list[int], rows: DataFrame) -> None:
+        """Put ``rows`` in place of everything that the given buckets hold."""
+        known = self.folders()
+        folder = f"rows-{uuid.uuid4().hex}"
+        spread = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+        spread.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        schema = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
+        stored = self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").select("bucket").distinct().collect()
+        kept = {b: d for b, d in known.items() if int(b) not in buckets}
+        append_record(self.spark, f"{self.path}/current", {"buckets": kept | {str(r[0]): folder for r in stored}})
