@@ -53,6 +53,21 @@ def test_removal_matches_brute_force(spark, monkeypatch, seed, size, stretch):
     assert [(r[1], r[2], r[3], bytes(r[4])) for r in got] == brute(rows, size)
 
 
+def test_copies_are_found_when_a_later_scan_has_other_batches(spark):
+    rows = ["the same passage in every text " + str(i) * 9 for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "1000")
+        removed = repeated_passages.remove_repeated(docs, size=20)
+        spark.conf.set(setting, "1")
+        got = removed.orderBy("doc_id").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert [(r[1], r[2], r[3], bytes(r[4])) for r in got] == brute(rows, 20)
+
+
 def test_stretches_cover_every_window_once(monkeypatch):
     monkeypatch.setattr(repeated_passages, "STRETCH", 50)
     data = " ".join(map(str, range(300))).encode()

@@ -77,25 +77,40 @@ def runs_in(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
     return np.concatenate(rows), digit, whole, start, stop, is_first, number[kind]
 
 
-def sorted_runs(texts: DataFrame, size: int) -> DataFrame:
+def copies_in(row: np.ndarray, start: np.ndarray, stop: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Row, first window and last window + 1 of the given runs, with those as one whose bytes overlap or touch."""
+    new = np.r_[True, (row[1:] != row[:-1]) | (start[1:] > stop[:-1] + size - 1)][: len(row)]
+    first = np.flatnonzero(new)
+    last = np.r_[first[1:], len(row)][: len(first)] - 1
+    return row[first], start[first], stop[last]
+
+
+def repeated_runs(texts: DataFrame, size: int) -> DataFrame:
     """Runs that may hold repeated windows: ``doc_id``, ``start``, ``stop``, ``equal`` and ``sorts``.
 
     ``equal`` marks a run that is repeated as a whole. ``sorts`` marks the
     first or last run of each kind, or both, where several kinds share a
     first digit. Of runs that are equal within one batch, only the first is
-    sorted, so a passage in a third of all texts does not fill one task.
+    sorted, so a passage in a third of all texts does not fill one task. The
+    same pass over the batch returns the others as repeated, without a digit:
+    another scan could meet other batches.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, digit, whole, start, stop, first, number = runs_in(batch, size)
-            ids = batch.column("doc_id").take(pa.array(row[first]))
-            columns = [pa.array(c[first]) for c in (digit, whole, start, stop, number > 1)]
-            yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "digit", "whole", "start", "stop", "known"])
+            copies = copies_in(*(c[number > 1] for c in (row, start, stop)), size)
+            ids = batch.column("doc_id").take(pa.array(np.r_[row[first], copies[0]]))
+            none = pa.nulls(len(copies[0]), pa.int64())
+            columns = [pa.concat_arrays([pa.array(c[first]), none]) for c in (digit, whole)]
+            columns += [pa.array(np.r_[c[first], copy]) for c, copy in ((start, copies[1]), (stop, copies[2]))]
+            known = pa.array(np.r_[number[first] > 1, np.ones(len(copies[0]), bool)])
+            yield pa.RecordBatch.from_arrays([ids, *columns, known], ["doc_id", "digit", "whole", "start", "stop", "known"])
 
     prepare_workers()
     kind = texts.schema["doc_id"].dataType.simpleString()
-    order = Window.partitionBy("digit").orderBy("whole", "doc_id", "start")
+    alone = F.when(F.col("digit").isNull(), F.xxhash64("doc_id", "start"))  # spreads the runs that are not sorted
+    order = Window.partitionBy("digit", alone).orderBy("whole", "doc_id", "start")
     runs_table = texts.mapInArrow(runs, f"doc_id {kind}, {RUNS}, known boolean")
     near = runs_table.withColumns({"before": F.lag("whole").over(order), "after": F.lead("whole").over(order)})
     equal, sorts = (
@@ -105,24 +120,6 @@ def sorted_runs(texts: DataFrame, size: int) -> DataFrame:
     return near.select("doc_id", "start", "stop", (equal | F.col("known")).alias("equal"), sorts.alias("sorts")).where("equal or sorts")
 
 
-def repeated_within_batches(texts: DataFrame, size: int) -> DataFrame:
-    """Spans (``doc_id``, ``start``, ``stop``) of runs that have an equal one in their batch, joined per text."""
-
-    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, _, _, start, stop, _, number = runs_in(batch, size)
-            row, start, stop = (c[number > 1] for c in (row, start, stop + size - 1))
-            new = np.r_[True, (row[1:] != row[:-1]) | (start[1:] > stop[:-1])][: len(row)]
-            first = np.flatnonzero(new)
-            last = np.r_[first[1:], len(row)][: len(first)] - 1
-            ids = batch.column("doc_id").take(pa.array(row[first]))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(start[first]), pa.array(stop[last])], ["doc_id", "start", "stop"])
-
-    prepare_workers()
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(spans, f"doc_id {kind}, start long, stop long")
-
-
 def repeated_in_mixed_runs(texts: DataFrame, runs: DataFrame, size: int) -> DataFrame:
     """Spans (``doc_id``, ``start``, ``stop``) of repeated windows in runs that are not repeated as a whole."""
 
@@ -171,14 +168,14 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     no windows. Rows with a null id are left out; ids must be unique.
     Strings are compared by 64-bit hashes.
 
-    ``docs`` is read more than once and must come in the same order each
-    time, as a stored table does. Write a computed table before.
+    ``docs`` is read more than once, in any order. Write a computed table
+    before.
     """
     texts = texts_of(docs, doc_id, text)
     long_enough = texts.where(F.octet_length("text") >= size)
-    runs = sorted_runs(long_enough, size).checkpoint()
+    runs = repeated_runs(long_enough, size).checkpoint()
     whole = runs.where("equal").select("doc_id", "start", (F.col("stop") + size - 1).alias("stop"))
-    spans = whole.union(repeated_within_batches(long_enough, size)).union(repeated_in_mixed_runs(texts, runs, size))
+    spans = whole.union(repeated_in_mixed_runs(texts, runs, size))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
