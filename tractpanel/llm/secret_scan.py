@@ -24,7 +24,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-WORD = re.compile(r"[^\W\d_]{6,}")
+#: Words, also several joined as in ``well-known`` or ``src/main``, that touch no digit.
+WORDS = re.compile(r"(?<![A-Za-z0-9+/_=-])[^\W\d_]{2,}(?:[+/_=-]+[^\W\d_]{2,})*(?![A-Za-z0-9+/_=-])")
 KINDS = ("assign", "access", "hex", "random")
 
 #: Characters that the models tell apart; all others count as one more.
@@ -46,7 +47,8 @@ class RandomnessModel:
 
     ``counts`` holds (is_random, two characters, occurrences). Every
     transition starts with one occurrence in both models, so a model without
-    samples is uniform.
+    samples is uniform. Transitions between two joining characters, as in a
+    drawn line, say nothing.
     """
 
     def __init__(self, counts: Iterable[tuple[bool, str, int]]) -> None:
@@ -60,17 +62,20 @@ class RandomnessModel:
             - math.log(tables[0][a][b] / sum(tables[0][a]))
             for a in range(size - 1)
             for b in range(size - 1)
+            if ALPHABET[a].isalnum() or ALPHABET[b].isalnum()
         }
 
     def score(self, token: str) -> float:
+        """The ratio of a whole token; one in capitals, such as a constant's name, is read in small letters."""
+        token = token.lower() if token.isupper() else token
         return sum(self.ratio.get(token[i : i + 2], 0.0) for i in range(len(token) - 1))
 
 
 def labelled_samples(docs: DataFrame, text: str = "text", sample_rows: int = 20_000) -> DataFrame:
     """Samples (``sample``, ``is_random``) from about ``sample_rows`` documents, chosen by a hash of the text.
 
-    What the fixed patterns find is random; words of six letters or more
-    outside those finds are ordinary.
+    What the fixed patterns find is random; words and joined words outside
+    those finds are ordinary.
     """
 
     def samples(value: str | None) -> list[tuple[str, bool]]:
@@ -83,7 +88,7 @@ def labelled_samples(docs: DataFrame, text: str = "text", sample_rows: int = 20_
             rest.append(value[at:start])
             at = max(at, stop)
         rest.append(value[at:])
-        return out + [(w, False) for part in rest for w in WORD.findall(part)]
+        return out + [(w, False) for part in rest for w in WORDS.findall(part)]
 
     texts = docs.select(F.col(text).alias("sample")).where(F.col("sample").isNotNull())
     share = min(1.0, sample_rows / max(1, texts.count()))
@@ -112,9 +117,8 @@ def all_spans(text: str | None, model: RandomnessModel, least: float) -> list[tu
     more = []
     for m in TOKEN.finditer(text):
         start, stop = m.span()
-        if any(c.isdigit() for c in m[0]) and not any(s < stop and start < e for _, s, e in found):
-            if model.score(m[0]) >= least:
-                more.append(("random", start, stop))
+        if not any(s < stop and start < e for _, s, e in found) and model.score(m[0]) >= least:
+            more.append(("random", start, stop))
     return sorted(found + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else found
 
 
@@ -122,8 +126,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, out: str = "secrets",
     """``docs`` with a column ``out``: the spans (kind, start, stop) of all secrets, by start.
 
     A token of 16 characters or more outside the fixed patterns is a secret
-    of kind ``random`` if it holds a digit and its log-likelihood ratio is
-    ``least`` or more. A null or empty text has none. ``out`` replaces a
+    of kind ``random`` if its log-likelihood ratio is ``least`` or more. A null or empty text has none. ``out`` replaces a
     column of that name; other columns stay.
     """
     models = docs.sparkSession.sparkContext.broadcast(model)
