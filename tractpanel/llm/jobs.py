@@ -59,11 +59,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A verdict on every page's url, by rule or by the reputation of its host."""
-    pages = _read(spark, tables_dir, "pages").select("page_id", "url")
-    hosts = pages.select(url_filter.host_of("url").alias("host")).where("host <> ''")
-    outcomes = hosts.select("host", url_filter.named_unwanted("host").alias("bad"))
-    judged = url_filter.judge_urls(pages, URL_RULES, url_filter.host_reputation(outcomes))
+    """A verdict on every page's url, by rule, or by the name of its host and what the host's pages hold."""
+    pages = _read(spark, tables_dir, "pages").select("page_id", "url", "html")
+    outcomes = pages.select(url_filter.host_of("url").alias("host"), url_filter.looks_unwanted().alias("bad")).where("host <> ''")
+    judged = url_filter.judge_urls(pages.drop("html"), URL_RULES, url_filter.host_reputation(outcomes))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -1,6 +1,7 @@
-"""Judge pages by url: fixed rules first, then the reputation of the host.
+"""Judge pages by url: fixed rules first, then the host's name, then its reputation.
 
-Labelled page outcomes say which pages turned out bad. A host with few
+Labelled page outcomes say which pages turned out bad; where nobody labelled
+them, :func:`looks_unwanted` does by what each page holds. A host with few
 labelled pages is shrunk towards its registered domain, the domain towards
 its suffix, and the suffix towards all pages, each through a beta-binomial
 prior whose strength is estimated from the counts themselves. A host is
@@ -15,9 +16,13 @@ from pyspark.sql import functions as F
 #: Second-level labels under which domains are registered, as in ``example.co.uk``.
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
 
-#: Words in a url's host that mark a page as unwanted.
+#: Words that mark a host by its name, and a page by its path, query or text.
 UNWANTED = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "xxx")
 
+#: Scripts, styles, comments, tags and character references. Each part also matches if it is never closed, which keeps the search linear.
+MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<!--.*?(?:-->|\z)|</?[a-z!][^<>]*>?|&#?\w{1,31};"
+SYMBOLS = r"#$%&*+<=>@\\^_`|~"
+
 
 def host_of(url: str | Column) -> Column:
     """The host: after the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
@@ -84,10 +89,11 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     Returns ``host``, ``n``, ``bad``, ``mean`` and ``deviation`` of the
     posterior. Outcomes with a null host or label are left out. Counts are
     summed before any shuffle, so one host may hold any share of the rows.
+    They are checkpointed, as labels can be costly and are read several times.
     """
     known = outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull())
     hosts = known.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("int")).alias("bad"))
-    hosts = hosts.withColumns({"domain": domain_of("host"), "suffix": F.substring_index("host", ".", -1)})
+    hosts = hosts.checkpoint().withColumns({"domain": domain_of("host"), "suffix": F.substring_index("host", ".", -1)})
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
@@ -122,18 +128,54 @@ def judge_urls(
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``; columns of these names are replaced.
 
     ``rules`` maps rules to ``allow`` or ``block``. Where no rule fits, a
-    host is blocked if its posterior bad share exceeds ``most_bad`` by
-    ``deviations`` standard deviations, and allowed otherwise, also if it is
-    unknown. A null url, or one without ``://``, has an empty host and path.
+    host is blocked if its name has an unwanted word, however few pages it
+    has, or if its posterior bad share exceeds ``most_bad`` by ``deviations``
+    standard deviations. All others are allowed, also unknown ones. A null
+    url, or one without ``://``, has an empty host and path.
     """
     found = pages.withColumns({"host": host_of(url), "path": path_of(url)})
     found = found.withColumn("rule", matching_rule("host", "path", rules))
     blocked = reputation.where(F.col("mean") - deviations * F.col("deviation") > most_bad)
     blocked = blocked.select(F.col("host").alias("host"), F.lit(True).alias("__blocked"))
-    verdict = F.coalesce(*(F.when(F.col("rule") == r, v) for r, v in rules.items()), F.when(F.col("__blocked"), "block"), F.lit("allow"))
+    by_host = F.when(named_unwanted("host") | F.col("__blocked"), "block")
+    verdict = F.coalesce(*(F.when(F.col("rule") == r, v) for r, v in rules.items()), by_host, F.lit("allow"))
     return found.join(blocked, "host", "left").withColumn("verdict", verdict).drop("__blocked")
 
 
 def named_unwanted(host: str = "host", words: tuple[str, ...] = UNWANTED) -> Column:
     """Whether a host name has one of the words between its dots and hyphens."""
     return F.arrays_overlap(F.split(host, r"[.\-]"), F.array(*map(F.lit, words)))
+
+
+def looks_unwanted(url: str = "url", html: str = "html", words: tuple[str, ...] = UNWANTED) -> Column:
+    """Whether a page is unwanted by what it holds itself; its host has no say.
+
+    It is if its path or query has one of the words, if its text has one for
+    every 500 letters, if a tenth of letters and symbols are symbols, or if
+    most letters are capitals. Words within host names do not count, as pages
+    often name their own host. Null if there is no html and the url does not
+    settle it.
+    """
+    place = F.lower(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1))
+    in_place = F.coalesce(F.arrays_overlap(F.split(place, "[^a-z]+"), F.array(*map(F.lit, words))), F.lit(False))
+    listed = rf"(?i)(?<![\w.-])(?:{'|'.join(words)})(?![\w-]|\.\w)"
+
+    def counts(text: Column) -> Column:
+        letters = F.regexp_replace(text, r"\P{L}+", "")
+        return F.struct(
+            F.regexp_count(text, F.lit(listed)).alias("listed"),
+            F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).alias("symbols"),
+            F.length(letters).alias("letters"),
+            F.length(F.regexp_replace(letters, r"\P{Lu}+", "")).alias("capitals"),
+        )
+
+    def judged(n: Column) -> Column:
+        return (
+            ((n["listed"] > 0) & (n["listed"] * 500 >= n["letters"]))
+            | ((n["symbols"] > 0) & (n["symbols"] * 9 >= n["letters"]))
+            | (n["capitals"] * 2 > n["letters"])
+        )
+
+    # Within an array, each step is computed once, however often the next one uses it.
+    in_text = F.transform(F.transform(F.array(F.regexp_replace(html, MARKUP, " ")), counts), judged)[0]
+    return in_place | in_text
