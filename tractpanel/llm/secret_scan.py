@@ -126,8 +126,9 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, out: str = "secrets",
     """``docs`` with a column ``out``: the spans (kind, start, stop) of all secrets, by start.
 
     A token of 16 characters or more outside the fixed patterns is a secret
-    of kind ``random`` if its log-likelihood ratio is ``least`` or more. A null or empty text has none. ``out`` replaces a
-    column of that name; other columns stay.
+    of kind ``random`` if its log-likelihood ratio is ``least`` or more. A
+    null or empty text has none. ``out`` replaces a column of that name;
+    other columns stay.
     """
     models = docs.sparkSession.sparkContext.broadcast(model)
     return docs.withColumn(out, text_function(lambda value: all_spans(value, models.value, least), SPANS)(text))
