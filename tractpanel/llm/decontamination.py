@@ -118,7 +118,7 @@ def find_passages(
     sc = docs.sparkSession.sparkContext
     result, so_far = docs, free_name(docs, "passages_so_far")
     for block in range(blocks):
-        rows = listed.where(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == block).distinct().collect()
+        rows = listed.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(blocks)) == block).distinct().collect()
         tables = sc.broadcast(PhraseSearch([tuple(r) for r in rows], window))
 
         def search(value: str | None, before=None, tables=tables):
