@@ -21,7 +21,7 @@ from tractpanel.operators.measures import complete_on_spine, wide_measures
 from tractpanel.operators.geography import spine_years
 from tractpanel.streaming.latest_cells import read_latest_table, start_latest_cells
 from tractpanel.streaming.panel_updates import PanelStore, start_panel_updates
-from tractpanel.plans import analysis, areas, extracts, panel, publish
+from tractpanel.plans import analysis, areas, extracts, indices, panel, publish, segregation, series, small_areas
 from tractpanel.session import run_dir
 from tractpanel.sources import package as pkg
 from tractpanel.sources import tables as src
@@ -227,7 +227,43 @@ def panel_property_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measure_change_between_years(spark: SparkSession, tables_dir: str, y0: int = 2014, y1: int = 2019) -> DataFrame:
     """Change of each measure between two years of one vintage, with its margin and significance."""
-    return analysis.measure_change_between_years(panel.SurveyTables.load(spark, tables_dir), DEFAULT_CATALOG, y0, y1)
+    return series.measure_change_between_years(panel.SurveyTables.load(spark, tables_dir), DEFAULT_CATALOG, y0, y1)
+
+
+def measure_trend_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each measure compared between all pairs of survey periods of one vintage that share no year."""
+    return series.measure_trend_significance(panel.SurveyTables.load(spark, tables_dir))
+
+
+def unusual_tract_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years in which a tract's measure breaks away from its own trend by more than its margin."""
+    return series.unusual_tract_years(panel.SurveyTables.load(spark, tables_dir))
+
+
+def tract_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tract's rank on every measure among the people of the nation and of its state."""
+    return small_areas.tract_percentiles(panel.SurveyTables.load(spark, tables_dir))
+
+
+def smoothed_tract_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tract shares of the catalog table drawn towards their county's by their margins of error."""
+    catalog = catalog_from_frame(src.read_recipe_cells(spark, tables_dir))
+    return small_areas.smoothed_tract_shares(panel.SurveyTables.load(spark, tables_dir), catalog)
+
+
+def reliable_tract_groups(spark: SparkSession, tables_dir: str, measure: str = "fraction_poverty", target: float = 0.12) -> DataFrame:
+    """Neighbouring tracts joined into groups just large enough for a reliable share."""
+    return small_areas.reliable_tract_groups(panel.SurveyTables.load(spark, tables_dir), measure, target)
+
+
+def tract_deprivation_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One deprivation index per tract and year from six measures, 0 least and 1 most deprived."""
+    return indices.tract_deprivation_index(panel.SurveyTables.load(spark, tables_dir))
+
+
+def tract_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six neighbourhood types of tract-years, comparable over the years."""
+    return indices.tract_types(panel.SurveyTables.load(spark, tables_dir))
 
 
 def rebase_dollar_medians(spark: SparkSession, tables_dir: str, base_year: int = 2010) -> DataFrame:
@@ -276,6 +312,16 @@ def state_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.area_panel(panel.SurveyTables.load(spark, tables_dir), "state")
 
 
+def county_segregation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unevenly two population groups are spread over each county's tracts, per year."""
+    return segregation.county_segregation(segregation.group_counts(panel.SurveyTables.load(spark, tables_dir)))
+
+
+def simulated_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The county segregation index with a margin of error from simulated sampling errors."""
+    return segregation.simulated_margins(segregation.group_counts(panel.SurveyTables.load(spark, tables_dir)))
+
+
 def suppression_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of current cells with a suppressed or missing estimate or margin, per state, year and table."""
     return cell_ops.suppression_rate_by_state(src.read_survey_cells(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Analyses built on the measure engine: long-form catalog output, comparisons and coverage."""
+"""Analyses built on the measure engine: long-form catalog output, coverage and reliability."""
 
 from __future__ import annotations
 
@@ -9,18 +9,9 @@ from pyspark.sql import functions as F
 
 from tractpanel.catalog import FIRST_YEAR, LAST_YEAR, Catalog
 from tractpanel.functions.geography import vintage_of_year
-from tractpanel.functions.uncertainty import coefficient_of_variation, moe_of_difference, reliability_class
-from tractpanel.operators.geography import PANEL_KEY, spine_years
-from tractpanel.operators.measures import complete_on_spine, wide_measures
-from tractpanel.plans.panel import (
-    SurveyTables,
-    build_spine,
-    moe_columns,
-    panel_cells,
-    panel_years,
-    unformatted_panel,
-    value_columns,
-)
+from tractpanel.functions.uncertainty import coefficient_of_variation, reliability_class
+from tractpanel.operators.geography import PANEL_KEY
+from tractpanel.plans.panel import SurveyTables, tract_measures, value_columns
 
 
 def catalog_measures_long(tables: SurveyTables, catalog: Catalog, years: Iterable[int] | None = None) -> DataFrame:
@@ -29,9 +20,7 @@ def catalog_measures_long(tables: SurveyTables, catalog: Catalog, years: Iterabl
     Computed wide (one aggregate per tract-year) and then exploded, which is a
     narrow step: the long form costs no extra shuffle.
     """
-    ys = panel_years(catalog, years)
-    wide = wide_measures(panel_cells(tables.cells, catalog, ys), catalog)
-    completed = complete_on_spine(spine_years(build_spine(tables), ys), wide)
+    completed = tract_measures(tables, catalog, years)
     first, last = catalog.output_first_year(), catalog.output_last_year()
     entries = [
         F.when(
@@ -47,47 +36,6 @@ def catalog_measures_long(tables: SurveyTables, catalog: Catalog, years: Iterabl
     )
 
 
-def measure_change_between_years(
-    tables: SurveyTables, catalog: Catalog, y0: int = 2014, y1: int = 2019
-) -> DataFrame:
-    """Change of every measure with a margin between two years of one vintage, with its margin.
-
-    Only the two years are read (the filter reaches the scan). The pair of
-    rows per tract and measure is brought together by one aggregate whose
-    groups hold two rows each.
-    """
-    v0 = str((y0 // 10) * 10)
-    v1 = str((y1 // 10) * 10)
-    if v0 != v1:
-        raise ValueError(f"years {y0} and {y1} belong to different tract vintages ({v0}, {v1})")
-    flat = unformatted_panel(tables, catalog, years=[y0, y1])
-    names = [c[: -len("_moe")] for c in moe_columns(catalog)]
-    entries = [
-        F.struct(F.lit(n).alias("measure"), F.col(n).alias("v"), F.col(f"{n}_moe").alias("m")) for n in names
-    ]
-    long = flat.select("census_tract_id", "year", F.explode(F.array(*entries)).alias("e")).select(
-        "census_tract_id", "year", "e.measure", "e.v", "e.m"
-    )
-    at0, at1 = F.col("year") == y0, F.col("year") == y1
-    pair = long.groupBy("census_tract_id", "measure").agg(
-        F.max(F.when(at0, F.col("v"))).alias("value_y0"),
-        F.max(F.when(at1, F.col("v"))).alias("value_y1"),
-        F.max(F.when(at0, F.col("m"))).alias("m0"),
-        F.max(F.when(at1, F.col("m"))).alias("m1"),
-    )
-    diff = F.col("value_y1") - F.col("value_y0")
-    diff_moe = moe_of_difference(F.col("m0"), F.col("m1"))
-    return pair.select(
-        "census_tract_id",
-        "measure",
-        "value_y0",
-        "value_y1",
-        diff.alias("diff"),
-        diff_moe.alias("diff_moe"),
-        (F.abs(diff) > diff_moe).alias("significant"),
-    )
-
-
 def measure_null_coverage(flat: DataFrame, catalog: Catalog) -> DataFrame:
     """Per year and non-key panel column: rows of the year and rows where the column is NULL."""
     cols = [c for c in flat.columns if c not in PANEL_KEY]

@@ -126,6 +126,13 @@ def measure_table(
     return complete_on_spine(sy, wide)
 
 
+def tract_measures(tables: SurveyTables, catalog: Catalog = DEFAULT_CATALOG, years: Iterable[int] | None = None) -> DataFrame:
+    """Every output of the catalog and its margin per spine tract-year, unrounded; needs no price index."""
+    ys = panel_years(catalog, years)
+    wide = wide_measures(panel_cells(tables.cells, catalog, ys), catalog)
+    return complete_on_spine(spine_years(build_spine(tables), ys), wide)
+
+
 def _panel_frame(
     tables: SurveyTables,
     catalog: Catalog,

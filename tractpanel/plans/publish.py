@@ -8,9 +8,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractpanel.catalog import DEFAULT_CATALOG, Catalog, dictionary_rows
+from tractpanel.catalog import DEFAULT_CATALOG, Catalog, dictionary_frame, dictionary_rows
+from tractpanel.functions.cleaning import Z_90
 from tractpanel.operators.geography import PANEL_KEY
-from tractpanel.plans.panel import SurveyTables, build_panel, build_spine, panel_years
+from tractpanel.plans.panel import SurveyTables, build_panel, build_spine, panel_years, to_map_form
 from tractpanel.sources.package import (
     Package,
     package_dir,
@@ -93,6 +94,15 @@ def publish_panel_package(
     return year_counts(read_package(spark, path, version))
 
 
+def custom_panel(tables: SurveyTables, catalog: Catalog, dictionary_path: str, moe_z: float = Z_90) -> DataFrame:
+    """The formatted panel of a user's own catalog, in map form; its dictionary is written to a new folder.
+
+    ``moe_z`` is the z value of the input margins' confidence level.
+    """
+    dictionary_frame(tables.cells.sparkSession, catalog).write.parquet(dictionary_path)
+    return to_map_form(build_panel(tables, catalog, moe_z=moe_z), catalog)
+
+
 def year_counts(package: Package) -> DataFrame:
     """(year, row_count) of a stored package."""
     return package.panel.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))

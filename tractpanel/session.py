@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -30,6 +31,21 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/tractpanel/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so that later steps read it back."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, also in sessions that were started elsewhere."""
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, *known]))
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tractpanel") -> SparkSession:
     """A local session with the settings the jobs assume: UTC, adaptive execution, no UI.
 
