@@ -12,6 +12,7 @@ from tractpanel.llm import (
     language_id,
     mixing,
     near_duplicates,
+    personal_data,
     quality,
     repeated_passages,
     secret_scan,
@@ -120,3 +121,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors with the highest inner product for every twentieth vector."""
     vectors = topk_search.whole_vectors(_read(spark, tables_dir, "embeddings"))
     return topk_search.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of what fixed patterns find, and all spans."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs))
+    fixed = F.filter("personal", lambda s: s["fixed"])
+
+    def number(kind: str):
+        return F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(number, personal_data.KINDS),
+        F.sha2(personal_data.spans_text(fixed), 256).alias("base_sha256"),
+        personal_data.spans_text(F.col("personal")).alias("spans"),
+    )
