@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractpanel.session import prepare_workers as ship_package
+from tractpanel.session import run_dir
+from tractpanel.sources.local import local_frame
 
 #: Rows that reach Python together. Texts can be long, and Spark's default of 10,000 rows may not fit a worker.
 BATCH_ROWS = 1_000
@@ -23,11 +26,7 @@ def prepare_workers() -> None:
     session = SparkSession.active()
     if session.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000":
         session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    folder = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    environment = session.sparkContext.environment
-    known = environment.get("PYTHONPATH", "").split(os.pathsep)
-    if folder not in known:
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, *known]))
+    ship_package(session)
 
 
 def text_function(fn: Callable, returns: str) -> Callable[..., Column]:
@@ -56,3 +55,26 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def stored_table(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read again; unlike a checkpoint it tells Spark its size, which decides on joins."""
+    folder = run_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def numbered_rows(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number ``name`` for every row, the same whenever it is read.
+
+    Rows read from Parquet files are numbered by file and place; only the
+    files' names reach Spark's driver. Other rows are stored first.
+    """
+    file = free_name(docs, "file")
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(name))
+    except AnalysisException:
+        return numbered_rows(stored_table(docs, "rows"), name)
+    files = sorted(r[0] for r in placed.select(file).distinct().collect())
+    starts = local_frame(docs.sparkSession, [(f, i << 40) for i, f in enumerate(files)], f"{file} string, first_{name} bigint")
+    return placed.join(F.broadcast(starts), file).withColumn(name, F.col(name) + F.col(f"first_{name}")).select(*docs.columns, name)

@@ -47,7 +47,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the class of near-duplicates it belongs to, named by the class's smallest id."""
-    return near_duplicates.near_duplicate_classes(_read(spark, tables_dir, "documents"))
+    return near_duplicates.near_duplicate_classes(_read(spark, tables_dir, "documents"), weighted=True)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 5) == 0
     labels = _read(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    model = quality.fit_quality(quality.labelled_sample(docs, labels.where(~held_out)))
     scored = quality.score_quality(docs, model, "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

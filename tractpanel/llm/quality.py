@@ -84,6 +84,29 @@ def fit_curve(points: Iterable[tuple[float, int]], steps: int = 50) -> tuple[flo
     return a / scale, b
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", label: str = "quality", rows: int = 6_000) -> DataFrame:
+    """``text`` and ``quality`` of about ``rows`` labelled documents for each label, chosen by a hash of their ids.
+
+    The ids are chosen from the labels alone. As they are few at any size of
+    the corpus, they go to the documents, whose texts are not shuffled.
+    """
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("quality")).where(F.col("quality").isin(0, 1))
+    counts = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
+    share = F.when(F.col("quality") == 1, rows / counts.get(1, 1)).otherwise(rows / counts.get(0, 1))
+    chosen = known.where(spread("id") < share)
+    return docs.join(F.broadcast(chosen), docs[doc_id] == chosen["id"]).select("text", "quality")
+
+
+def dictionary_of(samples: list[bytes], size: int) -> bytes:
+    """A trained dictionary, or the samples themselves if they are too few to train one."""
+    import zstandard
+
+    try:
+        return zstandard.train_dictionary(size, samples).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        return b"".join(samples)[-size:].ljust(8)
+
+
 def fit_quality(
     labelled: DataFrame,
     text: str = "text",
@@ -92,36 +115,30 @@ def fit_quality(
     curve_rows: int = 2_000,
     dictionary_bytes: int = 32 << 10,
 ) -> CompressionModel:
-    """Fit on labelled texts (1 good, 0 bad).
+    """Fit on labelled texts (1 good, 0 bad), which are stored once; pass a sample of a large corpus.
 
-    Two thirds of the texts give the dictionaries, ``pieces`` pieces of 1,000
-    bytes for each label at most; about ``curve_rows`` others give the curve.
+    Two thirds of the texts give the dictionaries, about ``pieces`` pieces of
+    1,000 bytes for each label; about ``curve_rows`` others give the curve.
     All are chosen by a hash. Rows with a null label, and null or empty
-    texts, are left out. Without enough pieces for a dictionary of a label
-    the model knows no difference and scores every text with the share of
-    good ones.
+    texts, are left out. Without any text the model scores 0.5.
     """
-    import zstandard
-
     rows = labelled.select(F.col(text).alias("t"), F.col(label).cast("int").alias("y"))
-    rows = rows.where(F.col("y").isin(0, 1) & (F.length("t") > 0)).withColumn("at", spread("t", "y"))
+    rows = rows.where(F.col("y").isin(0, 1) & (F.length("t") > 0)).withColumn("at", spread("t", "y")).checkpoint()
     cut = text_function(pieces_of, "array<binary>")
+    parts = rows.where(F.col("at") < 2 / 3).select("y", F.posexplode(cut("t")).alias("n", "p")).checkpoint()
+    counts = {r[0]: r[1] for r in parts.groupBy("y").count().collect()}
     samples = []
     for y in (0, 1):
-        parts = rows.where((F.col("y") == y) & (F.col("at") < 2 / 3)).select(F.explode(cut("t")).alias("p"))
-        samples.append([bytes(r[0]) for r in parts.orderBy(F.xxhash64("p"), "p").limit(pieces).collect()])
-    try:
-        bad, good = (zstandard.train_dictionary(dictionary_bytes, s).as_bytes() for s in samples)
-    except (zstandard.ZstdError, ValueError):
-        bad = good = b"".join(samples[0][:20] + samples[1][:20]) or b"no samples"
+        chosen = parts.where((F.col("y") == y) & (spread("p", "n") < pieces / counts.get(y, 1)))
+        samples.append(sorted(bytes(r[0]) for r in chosen.select("p").collect()))
+    bad, good = (dictionary_of(s, dictionary_bytes) for s in samples)
     model = CompressionModel(bad, good)
     models = labelled.sparkSession.sparkContext.broadcast(model)
     rest = rows.where(F.col("at") >= 2 / 3)
     share = min(1.0, curve_rows / max(1, rest.count()))
     difference = text_function(lambda value: models.value.difference(value), "double")
     points = rest.where(spread("y", "t", "at") < share).select(difference("t"), "y").collect()
-    model.slope, model.intercept = fit_curve(sorted(tuple(p) for p in points))
-    return CompressionModel(bad, good, model.slope, model.intercept)
+    return CompressionModel(bad, good, *fit_curve(sorted(tuple(p) for p in points)))
 
 
 def score_quality(docs: DataFrame, model: CompressionModel, out: str = "quality_score", text: str = "text") -> DataFrame:
