@@ -60,9 +60,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A verdict on every page's url, by rule, or by the name of its host and what the host's pages hold."""
+    """A verdict on every page's url, by rule, or by what the words of the host's pages say about its reputation."""
     pages = _read(spark, tables_dir, "pages").select("page_id", "url", "html")
-    outcomes = pages.select(url_filter.host_of("url").alias("host"), url_filter.looks_unwanted().alias("bad")).where("host <> ''")
+    labelled = quality.labelled_sample(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
+    weights = url_filter.word_weights(labelled.select("text", (F.col("quality") == 0).alias("bad")))
+    hosts = pages.select("page_id", url_filter.host_of("url").alias("host")).where("host <> ''")
+    outcomes = hosts.join(url_filter.bad_by_words(pages, weights), "page_id")
     judged = url_filter.judge_urls(pages.drop("html"), URL_RULES, url_filter.host_reputation(outcomes))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

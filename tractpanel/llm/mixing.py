@@ -72,9 +72,9 @@ def mix(
     and source get the same number of copies. Sources missing from ``rates``
     are left out. The rates are broadcast up to ``most_broadcast`` sources.
     """
-    hashed, parts, steps, number, order = (free_name(docs, n) for n in ("__hash", "__parts", "__steps", "__copy", "__order"))
+    hashed, parts, steps, number, order, of = (free_name(docs, n) for n in ("__hash", "__parts", "__steps", "__copy", "__order", "__source"))
     table = rates.select(
-        F.col("source").alias("__source"),
+        F.col("source").alias(of),
         poisson_parts("rate").alias(parts),
         poisson_steps(F.col("rate") / poisson_parts("rate")).alias(steps),
     )
@@ -87,10 +87,10 @@ def mix(
     )
     copies = (
         docs.withColumn(hashed, F.xxhash64(F.lit(seed), *key))
-        .join(table, F.col(source).eqNullSafe(F.col("__source")))
+        .join(table, F.col(source).eqNullSafe(F.col(of)))
         .withColumn(number, drawn)
         .where(F.col(number) > 0)
-        .drop(parts, steps, "__source")
+        .drop(parts, steps, of)
         .withColumn(number, F.explode(F.sequence(F.lit(1), number)))
         .withColumn(order, F.xxhash64(hashed, number))
     )

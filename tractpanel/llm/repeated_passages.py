@@ -127,6 +127,8 @@ def repeated_in_mixed_runs(texts: DataFrame, runs: DataFrame, size: int) -> Data
         data = np.frombuffer((text or "").encode(), np.uint8)
         out = []
         for run in runs:
+            if run["start"] + size > len(data):
+                continue  # found in another text with this id
             part = Substrings(data[run["start"] : run["stop"] + size - 1])
             out.append((not run["equal"], run["start"], part.windows(size).view(np.int64).tolist()))
         return out
@@ -165,8 +167,13 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Windows do not cross documents, and overlapping occurrences count. Texts
     are taken as UTF-8 bytes; null texts and those shorter than ``size`` have
-    no windows. Rows with a null id are left out; ids must be unique.
-    Strings are compared by 64-bit hashes.
+    no windows. Rows with a null id are left out. Ids should be unique: texts
+    that share one are searched together, and what is repeated in one is
+    removed at the same place in the others. Strings are compared by 64-bit
+    hashes.
+
+    Of each run of neighbouring windows one string is sorted, by a hash of its
+    bytes, instead of one record for every byte of text.
 
     ``docs`` is read more than once, in any order. Write a computed table
     before.

@@ -114,10 +114,14 @@ def all_spans(text: str | None, model: RandomnessModel, least: float) -> list[tu
     if not text:
         return []
     found = pattern_spans(text)
-    more = []
+    more, known, reach = [], iter(found), 0
+    _, begin, end = next(known, ("", len(text), 0))
     for m in TOKEN.finditer(text):
         start, stop = m.span()
-        if not any(s < stop and start < e for _, s, e in found) and model.score(m[0]) >= least:
+        while begin < stop:  # both are sorted, so each known span is passed once
+            reach = max(reach, end)
+            _, begin, end = next(known, ("", len(text), 0))
+        if reach <= start and model.score(m[0]) >= least:
             more.append(("random", start, stop))
     return sorted(found + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else found
 

@@ -95,6 +95,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block_rows: int =
     Both inputs come from :func:`whole_vectors`. Queries are compared with
     vectors of the same length, except the one with their own id; ties go
     to the smaller id. A query with fewer than ``k`` others returns them all.
+    Ids should be unique: repeated ones are ranked row by row.
 
     Every block of queries meets every block of vectors in one task, which
     returns at most ``k`` rows per query. Scores are exact; they stop at the

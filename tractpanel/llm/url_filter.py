@@ -1,11 +1,11 @@
-"""Judge pages by url: fixed rules first, then the host's name, then its reputation.
-
-Labelled page outcomes say which pages turned out bad; where nobody labelled
-them, :func:`looks_unwanted` does by what each page holds. A host with few
-labelled pages is shrunk towards its registered domain, the domain towards
-its suffix, and the suffix towards all pages, each through a beta-binomial
-prior whose strength is estimated from the counts themselves. A host is
-blocked when even the lower bound of its bad share is high.
+"""Judge pages by url: fixed rules first, then the reputation of the host.
+
+Page outcomes say which pages turned out bad. Where nobody labelled pages, the
+words that set bad documents apart from good ones do. A host with few pages is
+shrunk towards its registered domain, the domain towards its suffix, and the
+suffix towards all pages, each through a beta-binomial prior whose strength is
+estimated from the counts themselves. A host is blocked when even the lower
+bound of its bad share is well above that of all pages. Its name has no say.
 """
 
 from __future__ import annotations
@@ -13,15 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractpanel.llm.columns import free_name
+
 #: Second-level labels under which domains are registered, as in ``example.co.uk``.
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
 
-#: Words that mark a host by its name, and a page by its path, query or text.
-UNWANTED = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "xxx")
-
-#: Scripts, styles, comments, tags and character references. Each part also matches if it is never closed, which keeps the search linear.
-MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<!--.*?(?:-->|\z)|</?[a-z!][^<>]*>?|&#?\w{1,31};"
-SYMBOLS = r"#$%&*+<=>@\\^_`|~"
+#: Words, and runs of signs that no sentence needs.
+WORDS = r"\p{L}{2,}|[#$%&*!?|+=~]{2,}"
 
 
 def host_of(url: str | Column) -> Column:
@@ -87,7 +85,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Posterior bad share per host, from labelled outcomes (``host``, boolean ``bad``).
 
     Returns ``host``, ``n``, ``bad``, ``mean`` and ``deviation`` of the
-    posterior. Outcomes with a null host or label are left out. Counts are
+    posterior, and ``overall``, the bad share of all pages. Outcomes with a null host or label are left out. Counts are
     summed before any shuffle, so one host may hold any share of the rows.
     They are checkpointed, as labels can be costly and are read several times.
     """
@@ -113,69 +111,55 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         hosts.join(domains, ["domain", "suffix"])
         .withColumn("mean", mean)
         .withColumn("deviation", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("n") + strength + 1)))
-        .select("host", "n", "bad", "mean", "deviation")
+        .select("host", "n", "bad", "mean", "deviation", F.lit(overall).alias("overall"))
     )
 
 
-def judge_urls(
-    pages: DataFrame,
-    rules: dict[str, str],
-    reputation: DataFrame,
-    url: str = "url",
-    most_bad: float = 0.5,
-    deviations: float = 1.64,
-) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], reputation: DataFrame, url: str = "url", odds: float = 2.0, deviations: float = 2.0) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``; columns of these names are replaced.
 
-    ``rules`` maps rules to ``allow`` or ``block``. Where no rule fits, a
-    host is blocked if its name has an unwanted word, however few pages it
-    has, or if its posterior bad share exceeds ``most_bad`` by ``deviations``
-    standard deviations. All others are allowed, also unknown ones. A null
-    url, or one without ``://``, has an empty host and path.
+    ``rules`` maps rules to ``allow`` or ``block``. Where no rule fits, a host
+    is blocked if its posterior bad share, less ``deviations`` standard
+    deviations, has more than ``odds`` times the odds of all pages. All others
+    are allowed, also unknown ones. A null url, or one without ``://``, has an
+    empty host and path.
     """
     found = pages.withColumns({"host": host_of(url), "path": path_of(url)})
     found = found.withColumn("rule", matching_rule("host", "path", rules))
-    blocked = reputation.where(F.col("mean") - deviations * F.col("deviation") > most_bad)
-    blocked = blocked.select(F.col("host").alias("host"), F.lit(True).alias("__blocked"))
-    by_host = F.when(named_unwanted("host") | F.col("__blocked"), "block")
-    verdict = F.coalesce(*(F.when(F.col("rule") == r, v) for r, v in rules.items()), by_host, F.lit("allow"))
-    return found.join(blocked, "host", "left").withColumn("verdict", verdict).drop("__blocked")
+    flag = free_name(found, "blocked")
+    limit = odds * F.col("overall") / (1 - F.col("overall") + odds * F.col("overall"))
+    blocked = reputation.where(F.col("mean") - deviations * F.col("deviation") > limit).select("host", F.lit("block").alias(flag))
+    verdict = F.coalesce(*(F.when(F.col("rule") == r, v) for r, v in rules.items()), F.col(flag), F.lit("allow"))
+    return found.join(blocked, "host", "left").withColumn("verdict", verdict).drop(flag)
 
 
-def named_unwanted(host: str = "host", words: tuple[str, ...] = UNWANTED) -> Column:
-    """Whether a host name has one of the words between its dots and hyphens."""
-    return F.arrays_overlap(F.split(host, r"[.\-]"), F.array(*map(F.lit, words)))
+def words_in(text: str) -> Column:
+    """The distinct words and sign runs of a text, in small letters."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0)))
 
 
-def looks_unwanted(url: str = "url", html: str = "html", words: tuple[str, ...] = UNWANTED) -> Column:
-    """Whether a page is unwanted by what it holds itself; its host has no say.
+def word_weights(labelled: DataFrame, text: str = "text", bad: str = "bad", words: int = 5_000, fewest: int = 5) -> DataFrame:
+    """``word`` and ``weight``: how much its presence in a text speaks for a bad one, as a log-likelihood ratio.
 
-    It is if its path or query has one of the words, if its text has one for
-    every 500 letters, if a tenth of letters and symbols are symbols, or if
-    most letters are capitals. Words within host names do not count, as pages
-    often name their own host. Null if there is no html and the url does not
-    settle it.
+    Learned from labelled texts (boolean ``bad``). Only words in ``fewest``
+    texts or more count, and of these the ``words`` with the most to say. The
+    empty word stands for the share of bad texts.
     """
-    place = F.lower(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1))
-    in_place = F.coalesce(F.arrays_overlap(F.split(place, "[^a-z]+"), F.array(*map(F.lit, words))), F.lit(False))
-    listed = rf"(?i)(?<![\w.-])(?:{'|'.join(words)})(?![\w-]|\.\w)"
-
-    def counts(text: Column) -> Column:
-        letters = F.regexp_replace(text, r"\P{L}+", "")
-        return F.struct(
-            F.regexp_count(text, F.lit(listed)).alias("listed"),
-            F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).alias("symbols"),
-            F.length(letters).alias("letters"),
-            F.length(F.regexp_replace(letters, r"\P{Lu}+", "")).alias("capitals"),
-        )
+    texts = labelled.select(text, F.col(bad).cast("int").alias("y")).where(f"{text} is not null and y is not null")
+    of = texts.agg(F.coalesce(F.sum("y"), F.lit(0)).alias("bad"), F.count("*").alias("n")).first()
+    n_bad, n_good = of["bad"] + 1, of["n"] - of["bad"] + 1
+    found = texts.select("y", F.explode(words_in(text)).alias("word")).groupBy("word").agg(F.sum("y").alias("bad"), F.count("*").alias("n"))
+    ratio = F.log((F.col("bad") + 0.5) / n_bad) - F.log((F.col("n") - F.col("bad") + 0.5) / n_good)
+    strong = found.where(F.col("n") >= fewest).select("word", ratio.alias("weight"), (F.abs(ratio) * F.sqrt("n")).alias("says"))
+    chosen = strong.orderBy(F.desc("says"), "word").limit(words).select("word", "weight")
+    return chosen.union(labelled.sparkSession.range(1).select(F.lit(""), F.log(F.lit(n_bad / n_good)))).checkpoint()
 
-    def judged(n: Column) -> Column:
-        return (
-            ((n["listed"] > 0) & (n["listed"] * 500 >= n["letters"]))
-            | ((n["symbols"] > 0) & (n["symbols"] * 9 >= n["letters"]))
-            | (n["capitals"] * 2 > n["letters"])
-        )
 
-    # Within an array, each step is computed once, however often the next one uses it.
-    in_text = F.transform(F.transform(F.array(F.regexp_replace(html, MARKUP, " ")), counts), judged)[0]
-    return in_place | in_text
+def bad_by_words(pages: DataFrame, weights: DataFrame, key: str = "page_id", text: str = "html") -> DataFrame:
+    """``key`` and ``bad`` for every page with a text: whether its words weigh towards bad.
+
+    ``weights`` comes from :func:`word_weights`, which bounds its size, so it
+    goes to the pages. Weights are added up before any shuffle.
+    """
+    words = pages.where(F.col(text).isNotNull()).select(key, F.explode(F.array_append(words_in(text), F.lit(""))).alias("word"))
+    return words.join(F.broadcast(weights), "word").groupBy(key).agg((F.sum("weight") > 0).alias("bad"))
