@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _with_least(edges: DataFrame) -> DataFrame:
+#: Edges that one task stores. The rounds below move few edges many times, and each file costs more than its rows.
+TASK_EDGES = 1_000_000
+
+
+def _with_least(edges: DataFrame, tasks: int) -> DataFrame:
     """Edges (``a``, ``b``) with the smallest ``b`` of each ``a`` as ``least``; a node may hold any share of the edges."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least")).checkpoint()
+    least = edges.groupBy("a").agg(F.min("b").alias("least")).coalesce(tasks).checkpoint()
     return edges.join(least, "a")
 
 
@@ -21,13 +25,17 @@ def components(links: DataFrame) -> DataFrame:
     ignored.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    size = edges.count()
     while True:
+        tasks = 1 + size // TASK_EDGES
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct().checkpoint()
-        below = _with_least(large)
+        large = _with_least(both, tasks).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct().coalesce(tasks).checkpoint()
+        below = _with_least(large, tasks)
         small = below.select("a", F.col("least").alias("b")).union(below.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")))
-        new = small.distinct().checkpoint()
-        if new.count() == edges.count() and new.exceptAll(edges).isEmpty():
+        new = small.distinct().coalesce(tasks).checkpoint()
+        before, size = size, new.count()
+        if size == before and new.exceptAll(edges).isEmpty():
             break
         edges = new
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
