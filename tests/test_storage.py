@@ -13,7 +13,7 @@ from tractpanel.plans import publish
 from tractpanel.plans.panel import SurveyTables, build_panel
 from tractpanel.sources import package as pkg
 from tractpanel.sources.tables import read_survey_cells
-from tractpanel.streaming.latest_cells import read_latest_table, start_latest_cells
+from tractpanel.streaming.latest_cells import merge_latest, start_latest_cells
 from tractpanel.streaming.panel_updates import PanelStore, start_panel_updates
 
 PROPS = dict(name="panel", title="Panel", homepage="https://example.org", description="test package")
@@ -126,17 +126,20 @@ def _land(spark, batch_dir, source):
 
 def test_stream_latest_cells_restarts_without_loss(spark, small_dir, scratch):
     batches = _split_by_release(spark, small_dir, os.path.join(scratch, "batches"))
-    source, target, ck = (os.path.join(scratch, x) for x in ("source", "target", "checkpoint"))
+    source, changes, ck = (os.path.join(scratch, x) for x in ("source", "changes", "checkpoint"))
     # Later releases arrive first, then the rest after a restart.
     for b in batches[2:]:
         _land(spark, b, source)
-    start_latest_cells(spark, source, target, ck, max_files_per_trigger=1).awaitTermination()
+    start_latest_cells(spark, source, changes, ck, max_files_per_trigger=1).awaitTermination()
+    first = os.path.join(scratch, "first")
+    merge_latest(spark, changes, first)
     for b in batches[:2]:
         _land(spark, b, source)
-    start_latest_cells(spark, source, target, ck, max_files_per_trigger=1).awaitTermination()
-    got = read_latest_table(spark, target)
+    start_latest_cells(spark, source, changes, ck, max_files_per_trigger=1).awaitTermination()
     want = cell_ops.latest_per_cell(read_survey_cells(spark, small_dir)).select(*cell_ops.CELL_COLUMNS)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    for earlier in (None, first):
+        got = merge_latest(spark, changes, os.path.join(scratch, f"after-{earlier is None}"), earlier)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_stream_panel_updates_match_the_full_build(spark, small_dir, scratch):

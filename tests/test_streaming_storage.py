@@ -1,13 +1,11 @@
-"""Streamed tables keep their rows when an update fails, and size no longer decides what works."""
+"""Streamed tables keep their rows when a batch is replayed, and size no longer decides what works."""
 
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import os
 
-import pytest
-
+from tests.tables import rows_by, survey_tables
 from tractpanel import jobs
 from tractpanel.catalog import catalog_from_frame
 from tractpanel.functions.cleaning import Z_95
@@ -16,8 +14,8 @@ from tractpanel.operators import cells as cell_ops
 from tractpanel.plans.panel import SurveyTables, build_panel
 from tractpanel.sources.schemas import SURVEY_CELLS_SCHEMA
 from tractpanel.sources.tables import read_recipe_cells
-from tractpanel.streaming import versioned
-from tractpanel.streaming.latest_cells import latest_table, read_latest_table, upsert_latest
+from tractpanel.streaming.latest_cells import merge_latest, start_latest_cells, store_changes
+from tractpanel.streaming.panel_updates import PanelStore
 from pyspark.sql import functions as F
 
 T0, T1 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
@@ -47,36 +45,36 @@ def test_latest_release_rule_by_hand(spark):
     assert values(got) == {1: (4.0, 1.0), 2: (6.0, None), 3: (5.0, -555555555.0), 4: (-666666666.0, 1.0), 5: (7.0, 2.0)}
 
 
-def test_a_failed_update_changes_nothing_and_can_be_replayed(spark, scratch, monkeypatch):
-    table = latest_table(spark, scratch + "/cells")
-    upsert_latest(cells(spark, *((n, 1.0, 1.0, T0) for n in range(40))), table)
-    before = values(read_latest_table(spark, table.path))
-    batch = cells(spark, (3, 2.0, 1.0, T1), (99, 2.0, 1.0, T0))
+def test_a_batch_that_is_stored_again_changes_nothing(spark, scratch):
+    changes = scratch + "/changes"
+    store_changes(cells(spark, *((n, 1.0, 1.0, T0) for n in range(40))), changes, 0)
+    for attempt in range(2):
+        store_changes(cells(spark, (3, 2.0, 1.0, T1), (4, 0.0, 1.0, T0), (99, 2.0, 1.0, T0)), changes, 1)
+        got = merge_latest(spark, changes, f"{scratch}/table-{attempt}")
+        assert got.count() == 41
+        assert values(got) == {n: (1.0, 1.0) for n in range(40)} | {3: (2.0, 1.0), 99: (2.0, 1.0)}
+
+
+def test_a_source_without_rows_gives_an_empty_table(spark, scratch):
+    os.mkdir(scratch + "/source")
+    start_latest_cells(spark, scratch + "/source", scratch + "/changes", scratch + "/checkpoint").awaitTermination()
+    assert merge_latest(spark, scratch + "/changes", scratch + "/table").count() == 0
 
-    def stop(*_):
-        raise RuntimeError("stopped before the switch")
 
-    with monkeypatch.context() as patched:
-        patched.setattr(versioned, "append_record", stop)
-        with pytest.raises(RuntimeError):
-            upsert_latest(batch, table)
-    assert values(read_latest_table(spark, table.path)) == before
+def test_a_replayed_batch_leaves_the_panel_as_it_was(spark, scratch):
+    tract, other = "01001000001", "02001000001"
+    tables = survey_tables(spark, [], [(tract, 2019), (other, 2019)])
+    poverty = [("B17001_002", 10.0), ("B17001_001", 40.0)]
+    rows = [(t, t[:2], 2015, code, value, 1.0, T0) for t in (tract, other) for code, value in poverty]
+    store = PanelStore(tables, scratch)
+    store.initialise()
+    store.apply_batch(spark.createDataFrame(rows, SURVEY_CELLS_SCHEMA), 0)
+    restated = spark.createDataFrame([(tract, "01", 2015, "B17001_002", 20.0, 1.0, T1)], SURVEY_CELLS_SCHEMA)
     for _ in range(2):
-        upsert_latest(batch, table)
-        assert values(read_latest_table(spark, table.path)) == before | {3: (2.0, 1.0), 99: (2.0, 1.0)}
-
-
-def test_an_unreadable_file_stops_the_batch(spark, scratch):
-    table = latest_table(spark, scratch + "/cells")
-    upsert_latest(cells(spark, (1, 1.0, 1.0, T0)), table)
-    folders = table.folders()
-    for name in glob.glob(f"{table.path}/rows-*/*/*.parquet"):
-        os.remove(os.path.join(os.path.dirname(name), f".{os.path.basename(name)}.crc"))
-        with open(name, "wb") as f:
-            f.write(b"made unreadable for this test")
-    with pytest.raises(Exception):
-        upsert_latest(cells(spark, (1, 2.0, 1.0, T1)), table)
-    assert table.folders() == folders
+        store.apply_batch(restated, 1)
+        got = rows_by(store.read().where("fraction_poverty is not null"), "census_tract_id", "year")
+        assert {k: r["fraction_poverty"] for k, r in got.items()} == {(tract, 2015): 0.5, (other, 2015): 0.25}
+        assert store.read().count() == 20
 
 
 def test_quarantine_of_a_valid_extract_is_empty(spark, scratch):

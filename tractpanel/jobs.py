@@ -19,7 +19,7 @@ from tractpanel.operators import geography as geo
 from tractpanel.operators.inflation import rebase_price_index as _rebase_price_index
 from tractpanel.operators.measures import complete_on_spine, wide_measures
 from tractpanel.operators.geography import spine_years
-from tractpanel.streaming.latest_cells import read_latest_table, start_latest_cells
+from tractpanel.streaming.latest_cells import merge_latest, start_latest_cells
 from tractpanel.streaming.panel_updates import PanelStore, start_panel_updates
 from tractpanel.plans import analysis, areas, extracts, indices, panel, publish, segregation, series, small_areas
 from tractpanel.session import run_dir
@@ -394,9 +394,9 @@ def read_panel_package(spark: SparkSession, package_path: str, version: str) ->
 def stream_latest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the survey cells into a latest-value table; the final table after the whole input."""
     out = run_dir(spark, "latest-cells")
-    q = start_latest_cells(spark, src.table_path(tables_dir, "survey_cells"), f"{out}/table", f"{out}/checkpoint")
+    q = start_latest_cells(spark, src.table_path(tables_dir, "survey_cells"), f"{out}/changes", f"{out}/checkpoint")
     q.awaitTermination()
-    return read_latest_table(spark, f"{out}/table")
+    return merge_latest(spark, f"{out}/changes", f"{out}/table")
 
 
 def stream_panel_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Keep a table of the latest published value of every cell, fed by a stream of survey rows.
 
-Each micro-batch is merged with the stored rows of the tract buckets that it
-touches, and only those buckets are written again. The merge keeps the
-lexicographic maximum of (released_at, estimate, margin), which does not
-depend on arrival order and gives the same table when a batch is replayed
-after a restart. A batch becomes visible in one step, when all of it is stored.
+Each micro-batch is reduced to one row per cell and stored as plain Parquet in
+a folder of its own, named by the batch. :func:`merge_latest` then merges such
+folders, and an earlier table if there is one, into a new table by key. The
+winner is the lexicographic maximum of (released_at, estimate, margin). It does
+not depend on arrival order, and a batch that is stored twice after a restart
+changes nothing.
 """
 
 from __future__ import annotations
@@ -12,11 +13,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tractpanel.operators.cells import CELL_COLUMNS, latest_per_cell
 from tractpanel.sources.schemas import SURVEY_CELLS_SCHEMA
-from tractpanel.streaming.versioned import VersionedTable
+
+#: Layout of the stored batches: the cells, and the folders ``batch=<number>/tract_state=<2 digits>``.
+CHANGES_SCHEMA = T.StructType(
+    [*SURVEY_CELLS_SCHEMA.fields, T.StructField("batch", T.LongType()), T.StructField("tract_state", T.StringType())]
+)
 
 
 def stream_source(path: str) -> tuple[str, str | None]:
@@ -39,41 +46,43 @@ def read_cell_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def latest_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored latest-cell table; it need not exist yet."""
-    return VersionedTable(spark, path, SURVEY_CELLS_SCHEMA, "GEOID")
+def store_changes(rows: DataFrame, changes: str, number: int) -> None:
+    """Store the current row of each cell in a batch below ``changes``, by the state of its tract.
 
+    Nothing stored is replaced. Spark shows the files of a write only when all
+    of it has ended, so a batch that stopped half-way is simply stored again.
+    """
+    latest = latest_per_cell(rows).withColumn("tract_state", F.substring("GEOID", 1, 2))
+    by_state = latest.hint("rebalance", "tract_state").write.partitionBy("tract_state")
+    by_state.mode("append").parquet(f"{changes.rstrip('/')}/batch={number}")
 
-def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored latest-cell table in its declared column order."""
-    return latest_table(spark, path).read().select(*CELL_COLUMNS)
 
+def read_changes(spark: SparkSession, changes: str) -> DataFrame:
+    """All stored batches; a cell can occur in several."""
+    return spark.read.schema(CHANGES_SCHEMA).parquet(changes)
 
-def upsert_latest(batch: DataFrame, table: VersionedTable) -> list[int]:
-    """Merge one batch of raw rows into the latest-cell table; returns the buckets it touched.
 
-    Batch and stored rows are reduced together to one winner per cell, so the
-    table never holds two rows of a cell.
-    """
-    buckets = table.touched(batch)
-    if buckets:
-        rows = table.read(buckets).select(*CELL_COLUMNS).unionByName(batch.select(*CELL_COLUMNS))
-        table.replace(buckets, latest_per_cell(rows, carry=("state_code", "released_at")).select(*CELL_COLUMNS))
-    return buckets
+def merge_latest(spark: SparkSession, changes: str, target: str, earlier: str | None = None) -> DataFrame:
+    """Merge the stored batches, and the table ``earlier``, by key into the new table ``target``, and read it."""
+    rows = read_changes(spark, changes).select(*CELL_COLUMNS)
+    if earlier:
+        rows = rows.unionByName(spark.read.schema(SURVEY_CELLS_SCHEMA).parquet(earlier).select(*CELL_COLUMNS))
+    latest_per_cell(rows).select(*CELL_COLUMNS).write.parquet(target)
+    return spark.read.schema(SURVEY_CELLS_SCHEMA).parquet(target).select(*CELL_COLUMNS)
 
 
 def start_latest_cells(
     spark: SparkSession,
     source: str,
-    target: str,
+    changes: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that upserts ``source`` rows into ``target``; restartable from ``checkpoint``."""
+    """Start the stream that stores the ``source`` rows below ``changes``; restartable from ``checkpoint``."""
+    store_changes(spark.createDataFrame([], SURVEY_CELLS_SCHEMA), changes, 0)  # so that a source without rows has a table too
     stream = read_cell_stream(spark, source, max_files_per_trigger)
-    table = latest_table(spark, target)
-    writer = stream.writeStream.foreachBatch(lambda df, _epoch: upsert_latest(df, table))
+    writer = stream.writeStream.foreachBatch(lambda rows, number: store_changes(rows, changes, number))
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
