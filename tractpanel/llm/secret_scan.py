@@ -1,7 +1,7 @@
 """Find credentials in text: fixed patterns, and random-looking strings by two Markov models.
 
 The fixed patterns cover assignments such as ``password = "..."``, cloud
-access keys and long hexadecimal digests. Other long tokens are judged by
+access keys and long hexadecimal digests. All other tokens are judged by
 the log-likelihood ratio of two first-order character models, one of random
 strings and one of ordinary words and identifiers. Both models are counted
 from labelled samples.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,19 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Words, also several joined as in ``well-known`` or ``src/main``, that touch no digit.
-WORDS = re.compile(r"(?<![A-Za-z0-9+/_=-])[^\W\d_]{2,}(?:[+/_=-]+[^\W\d_]{2,})*(?![A-Za-z0-9+/_=-])")
+TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{2,}")
+#: A word, a number, or one with the other behind it, as in ``sha256`` or ``10km``.
+PART = r"(?:[^\W\d_]+\d*|\d+[^\W\d_]*)"
+#: Ordinary tokens: such parts, also several joined as in ``well-known``, ``src/main`` or ``2021-03-04``.
+ORDINARY = re.compile(rf"(?<![A-Za-z0-9+/_=-]){PART}(?:[+/_=-]+{PART})*(?![A-Za-z0-9+/_=-])")
 KINDS = ("assign", "access", "hex", "random")
 
 #: Characters that the models tell apart; all others count as one more.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 
+#: Part of each model's transitions that is spread evenly.
+UNSEEN = 0.01
+
 SPANS = "array<struct<kind: string, start: bigint, stop: bigint>>"
 
 
@@ -47,8 +53,9 @@ class RandomnessModel:
 
     ``counts`` holds (is_random, two characters, occurrences). Every
     transition starts with one occurrence in both models, so a model without
-    samples is uniform. Transitions between two joining characters, as in a
-    drawn line, say nothing.
+    samples is uniform. A share of ``UNSEEN`` always stays uniform, so that no
+    single new transition decides on a token. Transitions from or to a
+    joining character say nothing: a compound counts by its words.
     """
 
     def __init__(self, counts: Iterable[tuple[bool, str, int]]) -> None:
@@ -57,12 +64,16 @@ class RandomnessModel:
         for is_random, pair, n in counts:
             a, b = (ALPHABET.find(c) for c in pair)
             tables[bool(is_random)][a][b] += n
+        totals = [[sum(row) for row in table] for table in tables]
+
+        def chance(is_random: int, a: int, b: int) -> float:
+            return UNSEEN / size + (1 - UNSEEN) * tables[is_random][a][b] / totals[is_random][a]
+
         self.ratio = {
-            ALPHABET[a] + ALPHABET[b]: math.log(tables[1][a][b] / sum(tables[1][a]))
-            - math.log(tables[0][a][b] / sum(tables[0][a]))
+            ALPHABET[a] + ALPHABET[b]: math.log(chance(1, a, b) / chance(0, a, b))
             for a in range(size - 1)
             for b in range(size - 1)
-            if ALPHABET[a].isalnum() or ALPHABET[b].isalnum()
+            if ALPHABET[a].isalnum() and ALPHABET[b].isalnum()
         }
 
     def score(self, token: str) -> float:
@@ -71,11 +82,17 @@ class RandomnessModel:
         return sum(self.ratio.get(token[i : i + 2], 0.0) for i in range(len(token) - 1))
 
 
+@lru_cache(maxsize=100_000)
+def word_score(model: RandomnessModel, word: str) -> float:
+    """The score of a short token, remembered because most of them are words that come again."""
+    return model.score(word)
+
+
 def labelled_samples(docs: DataFrame, text: str = "text", sample_rows: int = 20_000) -> DataFrame:
     """Samples (``sample``, ``is_random``) from about ``sample_rows`` documents, chosen by a hash of the text.
 
-    What the fixed patterns find is random; words and joined words outside
-    those finds are ordinary.
+    What the fixed patterns find is random; words, numbers and what is joined
+    from them outside those finds are ordinary.
     """
 
     def samples(value: str | None) -> list[tuple[str, bool]]:
@@ -88,7 +105,7 @@ def labelled_samples(docs: DataFrame, text: str = "text", sample_rows: int = 20_
             rest.append(value[at:start])
             at = max(at, stop)
         rest.append(value[at:])
-        return out + [(w, False) for part in rest for w in WORDS.findall(part)]
+        return out + [(w, False) for part in rest for w in ORDINARY.findall(part)]
 
     texts = docs.select(F.col(text).alias("sample")).where(F.col("sample").isNotNull())
     share = min(1.0, sample_rows / max(1, texts.count()))
@@ -121,7 +138,7 @@ def all_spans(text: str | None, model: RandomnessModel, least: float) -> list[tu
         while begin < stop:  # both are sorted, so each known span is passed once
             reach = max(reach, end)
             _, begin, end = next(known, ("", len(text), 0))
-        if reach <= start and model.score(m[0]) >= least:
+        if reach <= start and (word_score(model, m[0]) if stop - start <= 24 else model.score(m[0])) >= least:
             more.append(("random", start, stop))
     return sorted(found + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else found
 
@@ -129,8 +146,8 @@ def all_spans(text: str | None, model: RandomnessModel, least: float) -> list[tu
 def find_secrets(docs: DataFrame, model: RandomnessModel, out: str = "secrets", text: str = "text", least: float = 12.0) -> DataFrame:
     """``docs`` with a column ``out``: the spans (kind, start, stop) of all secrets, by start.
 
-    A token of 16 characters or more outside the fixed patterns is a secret
-    of kind ``random`` if its log-likelihood ratio is ``least`` or more. A
+    A token outside the fixed patterns is a secret of kind ``random`` if its
+    log-likelihood ratio is ``least`` or more, whatever its length. A
     null or empty text has none. ``out`` replaces a column of that name;
     other columns stay.
     """
