@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tractpanel.operators.cells import CELL_COLUMNS, latest_per_cell
 from tractpanel.sources.schemas import SURVEY_CELLS_SCHEMA
 
-#: Layout of the stored batches: the cells, and the folders ``batch=<number>/tract_state=<2 digits>``.
+#: Layout of the stored batches: the cells, and the folders ``batch=<number>``, maybe with ``tract_state=<2 digits>``.
 CHANGES_SCHEMA = T.StructType(
     [*SURVEY_CELLS_SCHEMA.fields, T.StructField("batch", T.LongType()), T.StructField("tract_state", T.StringType())]
 )
@@ -46,15 +46,17 @@ def read_cell_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def store_changes(rows: DataFrame, changes: str, number: int) -> None:
-    """Store the current row of each cell in a batch below ``changes``, by the state of its tract.
+def store_changes(rows: DataFrame, changes: str, number: int, by_state: bool = False) -> None:
+    """Store the current row of each cell in a batch below ``changes``; ``by_state`` lets readers skip other states.
 
     Nothing stored is replaced. Spark shows the files of a write only when all
     of it has ended, so a batch that stopped half-way is simply stored again.
     """
-    latest = latest_per_cell(rows).withColumn("tract_state", F.substring("GEOID", 1, 2))
-    by_state = latest.hint("rebalance", "tract_state").write.partitionBy("tract_state")
-    by_state.mode("append").parquet(f"{changes.rstrip('/')}/batch={number}")
+    latest, folders = latest_per_cell(rows), []
+    if by_state:
+        folders = ["tract_state"]
+        latest = latest.withColumn("tract_state", F.substring("GEOID", 1, 2)).hint("rebalance", "tract_state")
+    latest.write.partitionBy(*folders).mode("append").parquet(f"{changes.rstrip('/')}/batch={number}")
 
 
 def read_changes(spark: SparkSession, changes: str) -> DataFrame:

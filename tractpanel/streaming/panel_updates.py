@@ -55,7 +55,7 @@ class PanelStore:
 
         Only the folders of these tracts' states are read again.
         """
-        store_changes(batch, self.cells, number)
+        store_changes(batch, self.cells, number, by_state=True)
         cells = read_changes(self.spark, self.cells)
         new = cells.where(F.col("batch") == number)
         states = [r[0] for r in new.select("tract_state").distinct().collect()]  # one value a state
