@@ -36,6 +36,18 @@ def test_running_total_spans_partitions(spark):
     assert sorted(map(tuple, got.select("g", "i", "sum").collect())) == [(g, i, int(sums[i])) for g in ("a", "b") for i in range(1000)]
 
 
+def shuffled_rows(df):
+    """How often the plan shuffles the survey cells on their way."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange hashpartitioning(GEOID" in line for line in plan.splitlines())
+
+
+def test_measures_shuffle_the_cells_once(spark, small_dir):
+    """Neither choosing the current cells nor grouping them by measure moves them a second time."""
+    assert shuffled_rows(jobs.clean_survey_cells(spark, small_dir)) == 1
+    assert shuffled_rows(jobs.measure_panel(spark, small_dir)) == 1
+
+
 def test_trends_compare_periods_that_share_no_year(spark, mid_dir, measures):
     got = rows_by(jobs.measure_trend_significance(spark, mid_dir), *KEY[:2], "measure", "year_from", "year_to")
     assert len(got) == 15 * len({(t, m) for t, v, _, m in measures if v == "2010"})

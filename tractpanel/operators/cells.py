@@ -54,9 +54,10 @@ def latest_per_cell(
     """One row per cell key: the latest release, ties to the larger estimate then the larger margin.
 
     Values are returned as stored. The winner is the lexicographic maximum of
-    a struct, computed by a partial aggregate before the shuffle, so repeated
-    copies of one hot cell collapse on the map side instead of landing in one
-    task.
+    a struct. The rows are shuffled as they are, by tract and year: few cells
+    are published more than once, so an aggregate before the shuffle would sort
+    everything and save nothing. Measures group by tract and year too and need
+    no further shuffle.
     """
     payload = [F.col("estimate").alias("estimate"), F.col("moe").alias("moe")]
     payload += [F.col(c).alias(f"c_{c}") for c in carry if c != "released_at"]
@@ -68,7 +69,7 @@ def latest_per_cell(
         else:
             out_cols.append(F.col(f"w.c_{c}").alias(c))
     out_cols += [F.col("w.estimate").alias("estimate"), F.col("w.moe").alias("moe")]
-    return cells.groupBy(*key).agg(winner).select(*out_cols)
+    return cells.repartition(*key[:-1]).groupBy(*key).agg(winner).select(*out_cols)
 
 
 def clean_values(df: DataFrame, moe_z: float = Z_90, target_z: float = Z_95) -> DataFrame:
