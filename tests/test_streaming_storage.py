@@ -77,6 +77,17 @@ def test_a_replayed_batch_leaves_the_panel_as_it_was(spark, scratch):
         assert store.read().count() == 20
 
 
+def test_a_batch_computes_only_the_tract_years_that_it_touches(spark, scratch):
+    tract = "01001000001"
+    store = PanelStore(survey_tables(spark, [], [(tract, 2019)]), scratch)
+    store.initialise()
+    for number, year in enumerate((2015, 2016)):
+        rows = [(tract, "01", year, code, value, 1.0, T0) for code, value in (("B17001_002", 10.0), ("B17001_001", 40.0))]
+        store.apply_batch(spark.createDataFrame(rows, SURVEY_CELLS_SCHEMA), number)
+        assert [r["year"] for r in spark.read.parquet(f"{store.panel}/batch={number}").collect()] == [year]
+    assert [r["year"] for r in store.read().where("fraction_poverty = 0.25").orderBy("year").collect()] == [2015, 2016]
+
+
 def test_quarantine_of_a_valid_extract_is_empty(spark, scratch):
     rows = cells(spark, (1, 5.0, 1.0, T0))
     rows.write.parquet(scratch + "/survey_cells.parquet")

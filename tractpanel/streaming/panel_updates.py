@@ -1,9 +1,8 @@
 """Keep the published panel current as survey releases arrive on a stream.
 
-Per micro-batch, the current row of each of its cells is stored. The panel rows
-of the tracts that it touches are then computed anew from all stored cells of
-these tracts, with the same plan as a full build, and stored under the batch's
-number. The panel is the newest row of each tract-year. Every step starts from
+Per micro-batch, its rows are stored. The tract-years that it touches are then
+computed anew from all of their stored cells, with the same plan as a full
+build, and stored under the batch's number. The panel is the newest row of each tract-year. Every step starts from
 stored rows, so replaying a batch after a restart changes nothing.
 """
 
@@ -51,7 +50,7 @@ class PanelStore:
         return published_types(newest.select(*PANEL_KEY, "newest.*").select(*self.empty.columns), self.catalog)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        """Store a batch's cells, then the panel rows of the tracts that they belong to.
+        """Store a batch's cells, then the panel rows of the tract-years that they belong to.
 
         Only the folders of these tracts' states are read again.
         """
@@ -59,11 +58,12 @@ class PanelStore:
         cells = read_changes(self.spark, self.cells)
         new = cells.where(F.col("batch") == number)
         states = [r[0] for r in new.select("tract_state").distinct().collect()]  # one value a state
-        tracts = new.select("GEOID").distinct()
+        touched = new.select("GEOID", "year").distinct()
         known = cells.where(F.col("tract_state").isin(states) & F.col("variable").isin(list(self.catalog.codes)))
-        current = clean_cell_values(known.join(tracts, "GEOID", "left_semi"))
-        spine = self.spine.join(tracts.withColumnRenamed("GEOID", "census_tract_id"), "census_tract_id", "left_semi")
-        self._panel(current, spine).write.mode("append").parquet(f"{self.panel}/batch={number}")
+        current = clean_cell_values(known.join(touched, ["GEOID", "year"], "left_semi"))
+        touched = touched.withColumnRenamed("GEOID", "census_tract_id")
+        spine = self.spine.join(touched, "census_tract_id", "left_semi")
+        self._panel(current, spine).join(touched, ["census_tract_id", "year"], "left_semi").select(*self.empty.columns).write.mode("append").parquet(f"{self.panel}/batch={number}")
 
 
 def start_panel_updates(
