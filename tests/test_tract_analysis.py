@@ -36,6 +36,12 @@ def test_running_total_spans_partitions(spark):
     assert sorted(map(tuple, got.select("g", "i", "sum").collect())) == [(g, i, int(sums[i])) for g in ("a", "b") for i in range(1000)]
 
 
+def test_running_total_of_ties_and_parts_of_a_group(spark):
+    rows = [("a", 1, "x", 5), ("a", 1, "y", 6), ("a", 2, "x", 7), ("b", 0, "x", 8)]
+    got = running_total(spark.createDataFrame(rows, "g string, i int, h string, x int"), ["g"], "i", "x", "sum", {"own": "h"})
+    assert sorted(tuple(r)[3:] for r in got.collect()) == [(5, 11, 5), (6, 11, 6), (7, 18, 12), (8, 8, 8)]
+
+
 def shuffled_rows(df):
     """How often the plan shuffles the survey cells on their way."""
     plan = df._jdf.queryExecution().executedPlan().toString()

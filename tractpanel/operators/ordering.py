@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,23 +10,22 @@ from pyspark.sql import functions as F
 from tractpanel.session import stored
 
 
-def running_total(df: DataFrame, group: Sequence[str], order: str, amount: str, out: str) -> DataFrame:
-    """``df`` with ``out``: the sum of ``amount`` over the group's rows up to and including this one, by ``order``.
+def running_total(df: DataFrame, group: Sequence[str], order: str, amount: str, out: str, within: Mapping[str, str] | None = None) -> DataFrame:
+    """``df`` with ``out``: the sum of ``amount`` over the group's rows up to this one's ``order``, equal ones included.
 
-    (``group``, ``order``) must be unique. Rows are range-partitioned by it, so
-    a group may span many partitions: each adds up its own rows and starts from
-    the total of the group's earlier partitions. The partitions are stored
-    once, as Spark need not draw the same ranges twice.
+    ``within`` maps the names of further totals to the columns that split the
+    group for them. Rows are range-partitioned once for all totals, so a group
+    may span many partitions: each adds up its own rows and starts from the
+    total of the group's earlier partitions. The partitions are stored once, as
+    Spark need not draw the same ranges twice.
     """
     part, before = "running_part", "running_before"
     ranged = stored(df.repartitionByRange(*group, order).withColumn(part, F.spark_partition_id()))
-    earlier = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranged.groupBy(*group, part).agg(F.sum(amount).alias("running_sum"))
-    starts = totals.select(*group, part, F.coalesce(F.sum("running_sum").over(earlier), F.lit(0)).alias(before))
-    own = Window.partitionBy(*group, part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.join(starts, [*group, part])
-        .withColumn(out, F.col(before) + F.sum(amount).over(own))
-        .drop(part, before)
-        .select(*df.columns, out)
-    )
+    result = ranged
+    for name, keys in {out: [*group], **{name: [*group, by] for name, by in (within or {}).items()}}.items():
+        earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+        totals = ranged.groupBy(*keys, part).agg(F.sum(amount).alias("running_sum"))
+        starts = totals.select(*keys, part, F.coalesce(F.sum("running_sum").over(earlier), F.lit(0)).alias(before))
+        own = Window.partitionBy(*keys, part).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        result = result.join(starts, [*keys, part]).withColumn(name, F.col(before) + F.sum(amount).over(own)).drop(before)
+    return result.select(*df.columns, out, *(within or {}))

@@ -150,8 +150,8 @@ def reliable_tract_groups(tables: SurveyTables, measure: str = "fraction_poverty
 def tract_percentiles(tables: SurveyTables, catalog: Catalog = DEFAULT_CATALOG, people: str = "n_pop") -> DataFrame:
     """The percentage of people, in the nation and in the state, whose tract's value is at most this tract's.
 
-    Equal values are added up first. Their running totals then span as many
-    partitions as they need, although a nation's tracts are one group.
+    The running totals of both come from one sorted copy of the rows, which
+    spans as many partitions as it needs, although a nation's tracts are one group.
     """
     wide = stored(tract_measures(tables, catalog))
     first = catalog.output_first_year()
@@ -161,19 +161,15 @@ def tract_percentiles(tables: SurveyTables, catalog: Catalog = DEFAULT_CATALOG,
         .where("e is not null")
         .select(*PANEL_KEY, "e.*", "people", state_of_tract(F.col("census_tract_id")).alias("state"))
     )
-    nation = F.lit("")
-    group = ["area", "year", "measure"]
-    counted = rows.where("value is not null and people is not null")
-    tied = counted.withColumn("area", F.explode(F.array(nation, "state"))).groupBy(*group, "value").agg(F.sum("people").alias("people"))
-    below = running_total(tied, group, "value", "people", "below")
-    everyone = below.groupBy(*group).agg(F.max_by("below", "value").alias("everyone"))
-    ranks = below.join(F.broadcast(everyone), group).select(*group, "value", F.when(F.col("everyone") != 0, 100 * F.col("below") / F.col("everyone")).alias("rank"))
-    ranks = stored(ranks)
-    in_nation = ranks.where("area = ''").select("year", "measure", "value", F.col("rank").alias("national_percentile"))
-    in_state = ranks.where("area <> ''").select(F.col("area").alias("state"), "year", "measure", "value", F.col("rank").alias("state_percentile"))
-    placed = rows.join(in_nation, ["year", "measure", "value"], "left").join(in_state, ["state", "year", "measure", "value"], "left")
-
-    def of_counted(name: str):
-        return F.when(F.col("people").isNotNull(), F.col(name)).alias(name)
-
-    return placed.select(*PANEL_KEY, "measure", "value", of_counted("national_percentile"), of_counted("state_percentile"))
+    is_counted = F.col("value").isNotNull() & F.col("people").isNotNull()
+    below = stored(running_total(rows.where(is_counted), ["year", "measure"], "value", "people", "nation_below", {"state_below": "state"}))
+    nation = below.groupBy("year", "measure").agg(F.max("nation_below").alias("nation_people"))
+    state = below.groupBy("year", "measure", "state").agg(F.max("state_below").alias("state_people"))
+    placed = below.join(F.broadcast(nation), ["year", "measure"]).join(F.broadcast(state), ["year", "measure", "state"])
+
+    def percentile(area: str):
+        return F.when(F.col(f"{area}_people") != 0, 100 * F.col(f"{area}_below") / F.col(f"{area}_people"))
+
+    kept = [*PANEL_KEY, "measure", "value"]
+    ranked = placed.select(*kept, percentile("nation").alias("national_percentile"), percentile("state").alias("state_percentile"))
+    return ranked.unionByName(rows.where(~is_counted).select(*kept), allowMissingColumns=True)
