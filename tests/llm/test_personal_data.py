@@ -83,6 +83,12 @@ def test_nothing_known_nothing_learned(spark):
         assert pd.all_spans("call (377) 555-0271 or a@b.example", blank) == [("email", 23, 34, True)]
 
 
+def test_every_text_teaches(spark):
+    addresses = spark.range(25_000).selectExpr("concat('a', id, '@b.example') AS text")
+    rows = pd.labelled_spans(addresses).collect()
+    assert sum(r["count"] for r in rows) == 4 * 25_000 and len(rows) < 100 and all(r["y"] for r in rows)
+
+
 def test_long_texts_take_linear_time(model):
     start = time.perf_counter()
     for text in ("a" * 400_000, "1" * 400_000, "1 " * 100_000, "a@" * 200_000, "+1 (" * 100_000, "12.34." * 50_000, " at " * 100_000):

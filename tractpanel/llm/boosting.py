@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for a bounded sample of labelled rows: small, fitted in memory and sent to the workers."""
+"""Gradient-boosted trees for the distinct rows of labelled data and their numbers: small, fitted in memory and sent to the workers."""
 
 from __future__ import annotations
 
@@ -30,14 +30,17 @@ def leaf_of(tree: Tree, x: np.ndarray) -> np.ndarray:
 
 
 class BoostedTrees:
-    """Trees that each correct the ones before them; :meth:`score` gives a probability."""
+    """Trees that each correct the ones before them; :meth:`score` gives a probability.
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, trees: int = 60, rate: float = 0.3) -> None:
+    ``counts`` tells how often each row occurs, once by default.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, counts: np.ndarray | float = 1.0, trees: int = 60, rate: float = 0.3) -> None:
         self.trees: list[Tree] = []
         total = np.zeros(len(x))
         for _ in range(trees if len(x) else 0):
             p = 1 / (1 + np.exp(-total))
-            gradient, weight = y - p, p * (1 - p)
+            gradient, weight = counts * (y - p), counts * p * (1 - p)
             splits = [best_split(x, gradient, weight, 1e-3)]
             right = x[:, splits[0][0]] > splits[0][1]
             splits += [best_split(x[side], gradient[side], weight[side], 1e-3) if side.any() else (0, np.inf) for side in (~right, right)]

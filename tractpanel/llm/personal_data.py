@@ -5,7 +5,7 @@ in their plain forms. Generators then propose every other span that might be
 one, overlapping and with few misses: numbers in any grouping, and addresses
 spelled with words. The trees learn from what the patterns find, also in
 disguise, and from proposals that are none. A limit for each kind, set on
-samples that the trees have not seen, decides what counts.
+texts that the trees have not seen, decides what counts.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ HINTS = [
     for words in (r"mail|contact|write", r"\bip\b|address|host|server", r"card|visa|pay|credit|account", r"phone|call|tel|mobile|fax|contact")
 ]
 HINT_CHARS = 24
+#: Larger counts and lengths in a span tell no more than this one.
+MOST = 64
 
 
 def luhn(digits: str) -> bool:
@@ -134,14 +136,14 @@ def side(char: str) -> int:
 
 
 def features(text: str, span: Span) -> list[float]:
-    """Format and context of a proposed span as numbers."""
+    """Format and context of a proposed span as numbers up to ``MOST``."""
     kind, start, stop = span
     own = text[start:stop]
     groups = DIGITS.findall(own) if kind != "email" else []
     digits = "".join(groups)
     lengths = [len(g) for g in groups] or [0]
     before = text[max(0, start - HINT_CHARS) : start]
-    return [
+    values = [
         KINDS.index(kind),
         len(digits),
         len(groups),
@@ -161,6 +163,7 @@ def features(text: str, span: Span) -> list[float]:
         side(text[stop : stop + 1]),
         bool(HINTS[KINDS.index(kind)].search(before)),
     ]
+    return [min(v, MOST) for v in values]
 
 
 def disguises(text: str, span: Span) -> list[tuple[str, Span]]:
@@ -218,32 +221,41 @@ class PersonalDataModel:
         return chosen
 
 
-def limit_for(scores: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """The lowest score from which on at least ``precision`` of the samples are personal data; above 1 if there is none."""
+def limit_for(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray, precision: float) -> float:
+    """The lowest score from which on at least ``precision`` of the spans are personal data; above 1 if there is none."""
     order = np.argsort(-scores, kind="stable")
-    right = np.cumsum(labels[order]) / np.arange(1, len(order) + 1)
+    right = np.cumsum((labels * counts)[order]) / np.cumsum(counts[order])
     last_of_score = np.r_[scores[order][1:] != scores[order][:-1], True] if len(order) else np.empty(0, bool)
     good = np.flatnonzero((right >= precision) & last_of_score)
     return float(max(scores[order][good[-1]], 0.5)) if len(good) else 2.0
 
 
-def fit_personal_data(docs: DataFrame, text: str = "text", sample_rows: int = 20_000, most_samples: int = 30_000, precision: float = 0.99) -> PersonalDataModel:
-    """Fit on about ``sample_rows`` texts and ``most_samples`` spans at most, chosen by hashes.
+def labelled_spans(docs: DataFrame, text: str = "text") -> DataFrame:
+    """How often (``count``) spans with the features ``x`` are personal data or not (``y``), over all texts.
 
-    A third of the spans sets the limits, so that ``precision`` of what the
-    trees accept is personal data. Texts without any known personal data
-    teach nothing, and then only the fixed patterns count.
+    ``held_out`` marks a third of the texts. Features are small numbers, so
+    there are few different rows, however many texts there are.
     """
     texts = docs.select(F.col(text).alias("t")).where(F.length("t") > 0)
-    share = min(1.0, sample_rows / max(1, texts.count()))
     cut = text_function(samples, "array<struct<x: array<double>, y: boolean>>")
-    spans = texts.where(spread("t") < share).select(F.inline(cut("t")))
-    rows = spans.orderBy(F.xxhash64("x", "y"), "x", "y").limit(most_samples).collect()
-    x, y = np.array([r["x"] for r in rows] or np.empty((0, 1)), float), np.array([r["y"] for r in rows], float)
-    held_out = np.arange(len(rows)) % 3 == 0
-    trees = BoostedTrees(x[~held_out], y[~held_out])
-    scores, kinds, truth = trees.score(x[held_out]), x[held_out, 0], y[held_out]
-    limits = {kind: limit_for(scores[kinds == i], truth[kinds == i], precision) for i, kind in enumerate(KINDS)}
+    spans = texts.select((spread("t") < 1 / 3).alias("held_out"), F.inline(cut("t")))
+    return spans.groupBy("held_out", "x", "y").count()
+
+
+def fit_personal_data(docs: DataFrame, text: str = "text", precision: float = 0.99) -> PersonalDataModel:
+    """Fit on the spans of all texts.
+
+    A third of the texts sets the limits, so that ``precision`` of what the
+    trees accept is personal data. Texts without any known personal data
+    teach nothing, and then only the fixed patterns count.
+    """
+    rows = labelled_spans(docs, text).orderBy("held_out", "x", "y").collect()
+    x = np.array([r["x"] for r in rows] or np.empty((0, 1)), float)
+    y, counts = (np.array([r[name] for r in rows], float) for name in ("y", "count"))
+    held_out = np.array([r["held_out"] for r in rows], bool)
+    trees = BoostedTrees(x[~held_out], y[~held_out], counts[~held_out])
+    scores, kinds, truth, counts = trees.score(x[held_out]), x[held_out, 0], y[held_out], counts[held_out]
+    limits = {kind: limit_for(scores[kinds == i], truth[kinds == i], counts[kinds == i], precision) for i, kind in enumerate(KINDS)}
     return PersonalDataModel(trees, limits)
 
 
