@@ -78,6 +78,15 @@ def test_weighted_similarity_counts_occurrences():
     assert alike(once, twice, weighted=True) == 1 / 6
 
 
+def test_links_that_no_pivot_shows_are_found(spark, monkeypatch):
+    """Made-up texts in pairs with one word changed; pivots that are like nobody leave them all to the last comparison."""
+    texts = [" ".join(f"w{i}x{j}" for j in range(80)) for i in range(12)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, t.replace("x79", "y")) for i, t in enumerate(texts)]
+    monkeypatch.setattr(near_duplicates, "pivot_pairs", lambda shared, pivots: shared.select("node", F.array("node").alias("pivots")).limit(0))
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i % 100 for i, _ in rows}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -30,6 +30,8 @@ SKETCH = "struct<same: binary, bands: array<bigint>>"
 POISSON_1 = np.cumsum([math.exp(-1) / math.factorial(i) for i in range(20)])
 #: Bands, coordinates in a band and pivots of a group, round by round.
 ROUNDS = ((24, 5, 1), (48, 8, 4))
+#: Bits of an outline, a power of 2.
+OUTLINE_BITS = 2048
 
 
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
@@ -101,6 +103,17 @@ def shingle_set(text: str | None, weighted: bool = False) -> bytes:
     return np.unique(items).tobytes()
 
 
+def outline(text: str | None, weighted: bool = False) -> tuple[int, list[int]]:
+    """The number of the text's shingles, and a bit set for each.
+
+    Every bit that two outlines differ in stands for a shingle of only one text.
+    """
+    items = np.frombuffer(shingle_set(text, weighted), np.uint64)
+    bits = np.zeros(OUTLINE_BITS, bool)
+    bits[mixed(items) % np.uint64(OUTLINE_BITS)] = True
+    return len(items), np.packbits(bits).view(np.int64).tolist()
+
+
 def similarity(a: bytes, b: bytes) -> float:
     """Jaccard similarity of two shingle sets."""
     short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
@@ -137,6 +150,28 @@ def pivot_pairs(shared: DataFrame, pivots: int) -> DataFrame:
     return pairs.groupBy("node").agg(F.collect_set("pivot.node").alias("pivots"))
 
 
+def pairs_apart(texts: DataFrame, shared: DataFrame, least: float, weighted: bool) -> DataFrame:
+    """``node`` and, as its ``pivots``, all texts of other parts in its groups that can have a similarity of ``least``.
+
+    Texts of a group's largest part meet only those of other parts. With a and
+    b shingles, similar texts differ in (a + b) * (1 - least) / (1 + least)
+    shingles at most, so their outlines drop no link.
+    """
+    nodes = stored_table(shared.select("node").distinct(), "apart")
+    outlined = text_function(lambda text: outline(text, weighted), "struct<size: bigint, bits: array<bigint>>")
+    outlines = stored_table(texts.join(nodes, texts["doc_id"] == nodes["node"]).select("node", outlined("text").alias("o")).select("node", "o.*"), "outlines")
+    parts = shared.groupBy("key", "part").count().groupBy("key").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
+    members = shared.select("key", "node", "part").join(parts, "key").join(outlines, "node")
+    members = members.select("key", "node", "part", "size", "bits", (F.col("part") == F.col("largest")).alias("main"))
+    a, b = members.where("not main").alias("a"), members.alias("b")
+    differ = sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(OUTLINE_BITS // 64)), F.lit(0))
+    most = (F.col("a.size") + F.col("b.size")) * ((1 - least) / (1 + least)) + 1e-6
+    once = F.col("b.main") | (F.col("a.node") < F.col("b.node"))
+    meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & once
+    pairs = a.join(b, meet & (F.abs(F.col("a.size") - F.col("b.size")) <= most) & (differ <= most))
+    return pairs.groupBy("a.node").agg(F.collect_set("b.node").alias("pivots"))
+
+
 def similar_pairs(texts: DataFrame, pairs: DataFrame, least: float, weighted: bool) -> DataFrame:
     """Links ``a`` and ``b`` between each ``node`` and those of its ``pivots`` with a similarity of ``least`` or more.
 
@@ -168,7 +203,7 @@ def near_duplicate_classes(
     similarity of ``least`` or more, with ``weighted`` counting how often a
     shingle occurs. Candidates come from the signatures, and the texts decide.
     A pair at 0.8 shares no band of a round with a probability of 0.0002 at
-    most. Texts with equal shingles are one node of the search. A null, empty
+    most; pairs that share one are all compared, or linked through others. Texts with equal shingles are one node of the search. A null, empty
     or wordless text is a class of its own. Rows with a null id are left out;
     ids must be unique.
     """
@@ -187,6 +222,9 @@ def near_duplicate_classes(
         shared = shared_groups(members.checkpoint(), joined).checkpoint()
         links = similar_pairs(texts, pivot_pairs(shared, pivots), least, weighted)
         joined = components(links.union(joined.select("node", "component"))).checkpoint()
+    apart = shared_groups(shared.select("group", "node"), joined).select("key", "node", "part").checkpoint()
+    links = similar_pairs(texts, pairs_apart(texts, apart, least, weighted), least, weighted)
+    joined = components(links.union(joined.select("node", "component"))).checkpoint()
     classes = nodes.join(joined, "node", "left").select("same", F.coalesce("component", "node").alias("class_id"))
     return sketches.select("doc_id", "same").join(classes, "same", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
