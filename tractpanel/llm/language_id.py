@@ -11,14 +11,17 @@ all shows in how common its trigrams are among the labelled texts.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable
+import math
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractpanel.llm.columns import spread, text_function
+from tractpanel.llm.columns import prepare_workers, text_function
+from tractpanel.sources.local import local_frame
 
 #: Language families by ISO 639-1 code. A language not listed is a family of its own.
 FAMILIES = {
@@ -31,6 +34,7 @@ FAMILIES = {
     "indic": "bn gu hi mr ne pa ur".split(),
     "semitic": "ar he mt".split(),
 }
+FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs}
 UNKNOWN = "und"
 SIZE = 4096
 GUESS = "struct<lang: string, score: double>"
@@ -80,25 +84,30 @@ def fit_svm(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-3, steps: i
     return w
 
 
+def fit_machines(langs: np.ndarray, x: np.ndarray) -> Iterator[tuple[str, str | None, np.ndarray]]:
+    """The machines that these vectors can teach: (family, None, weights), then (language, language, weights) within a family."""
+    family = np.array([FAMILY_OF.get(lang, lang) for lang in langs])
+    for name in np.unique(family):
+        if (family != name).any():
+            yield str(name), None, fit_svm(x, family == name)
+        for one, other in itertools.combinations(np.unique(langs[family == name]), 2):
+            own = (langs == one) | (langs == other)
+            yield str(one), str(other), fit_svm(x[own], langs[own] == one)
+
+
 class LanguageModel:
-    """The fitted machines: one per family, and one per pair of languages within a family."""
+    """The fitted machines: one per family, and one per pair of languages within a family.
 
-    def __init__(self, samples: Iterable[tuple[str, np.ndarray]], families: dict[str, list[str]] = FAMILIES) -> None:
-        samples = list(samples)
-        of = {lang: family for family, langs in families.items() for lang in langs}
+    ``trigrams`` has the sum of each language's vectors.
+    """
+
+    def __init__(self, trigrams: dict[str, np.ndarray], machines: dict[tuple[str, str | None], np.ndarray]) -> None:
+        self.trigrams = trigrams
         self.members: dict[str, list[str]] = {}
-        for lang in sorted({lang for lang, _ in samples}):
-            self.members.setdefault(of.get(lang, lang), []).append(lang)
-        x = np.array([v for _, v in samples], np.float32).reshape(len(samples), SIZE)
-        langs = np.array([lang for lang, _ in samples])
-        family = np.array([of.get(lang, lang) for lang, _ in samples])
-        self.trigrams = {lang: x[langs == lang].sum(axis=0) for lang in np.unique(langs).tolist()}
-        self.family = {f: fit_svm(x, family == f) for f in self.members} if len(self.members) > 1 else {}
-        self.pairs = {}
-        for members in self.members.values():
-            for a, b in itertools.combinations(members, 2):
-                own = (langs == a) | (langs == b)
-                self.pairs[a, b] = fit_svm(x[own], langs[own] == a)
+        for lang in sorted(trigrams):
+            self.members.setdefault(FAMILY_OF.get(lang, lang), []).append(lang)
+        self.family = {one: w for (one, other), w in machines.items() if other is None}
+        self.pairs = {pair: w for pair, w in machines.items() if pair[1] is not None}
 
     def guess(self, text: str | None) -> tuple[str, float]:
         """The language and a score from 0 to 1, the certainty of the least certain decision."""
@@ -136,69 +145,71 @@ class LanguageModel:
         return float(share * (x @ common / x.sum()) + (1 - share) * common.min()) if share else float(common.min())
 
 
-def sample_rows(labelled: DataFrame, lang: str, text: str, per_language: int, most_rows: int) -> DataFrame | None:
-    """About ``per_language`` rows of each language, ``most_rows`` in all, chosen by a hash of all columns."""
+def dealt_rows(labelled: DataFrame, lang: str, text: str, block_rows: int) -> DataFrame:
+    """All labelled rows (``lang``, ``text``), dealt over blocks (``block``) of about ``block_rows`` to twice as many.
+
+    A language with few texts is dealt over the first blocks only, so that
+    each language meets every other one in a block.
+    """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    counts = rows.groupBy(lang).count().orderBy(F.desc("count"), lang).collect()
-    if not counts:
-        return None
-    wanted = max(1, min(per_language, most_rows // len(counts)))
-    share = F.create_map(*(F.lit(v) for r in counts for v in (r[0], min(1.0, wanted / r[1]))))
-    return rows.where(spread(*labelled.columns) < share[F.col(lang)])
+    counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
+    blocks = math.ceil(sum(counts.values()) / block_rows)
+    least = max(1, block_rows // max(1, len(counts)))
+    dealt = local_frame(labelled.sparkSession, [(k, min(blocks, math.ceil(n / least))) for k, n in counts.items()], "lang string, blocks int")
+    rows = rows.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(*labelled.columns).alias("hash"))
+    return rows.join(F.broadcast(dealt), "lang").select("lang", "text", F.pmod("hash", "blocks").alias("block"))
 
 
-def fit_language_model(
-    labelled: DataFrame, lang: str = "lang", text: str = "text", per_language: int = 300, most_rows: int = 6_000
-) -> LanguageModel:
-    """Fit on a sample of about ``per_language`` texts of each language, ``most_rows`` in all.
+def fit_language_model(labelled: DataFrame, lang: str = "lang", text: str = "text", block_rows: int = 2_000) -> LanguageModel:
+    """Fit on all labelled texts.
 
-    The sample is chosen by a hash of all columns of ``labelled``, so it does
-    not change between runs. Only feature vectors come back, of the same size
-    for any text. Rows with a null language, or a text without letters, are
-    left out.
+    The texts are dealt over blocks of about ``block_rows`` by a hash of all
+    columns. Machines are fitted to each block, and their mean is the model.
+    Rows with a null language, or a text without letters, are left out.
     """
-    rows = sample_rows(labelled, lang, text, per_language, most_rows)
-    if rows is None:
-        return LanguageModel([])
-    vector = text_function(lambda value: None if (v := trigrams(value)) is None else v.tobytes(), "binary")
-    picked = rows.select(lang, vector(text).alias("x"))
-    samples = sorted((r[0], bytes(r[1])) for r in picked.collect() if r[1] is not None)
-    return LanguageModel((name, np.frombuffer(v, np.float32)) for name, v in samples)
+    prepare_workers()
+
+    def fit(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["lang", "text"])
+        known = [(name, v) for name, value in zip(block["lang"], block["text"]) if (v := trigrams(value)) is not None]
+        langs, x = np.array([name for name, _ in known]), np.array([v for _, v in known], np.float32)
+        sums = [(str(name), None, True, x[langs == name].sum(axis=0)) for name in np.unique(langs)]
+        machines = [(one, other, False, w) for one, other, w in fit_machines(langs, x)]
+        return pd.DataFrame([*sums, *machines], columns=["one", "other", "is_sum", "w"])
+
+    fitted = dealt_rows(labelled, lang, text, block_rows).groupBy("block").applyInPandas(fit, "one string, other string, is_sum boolean, w array<float>")
+    key = ["one", "other", "is_sum"]
+    merged = fitted.select(*key, F.posexplode("w").alias("at", "w")).groupBy(*key, "at").agg(F.when(F.col("is_sum"), F.sum("w")).otherwise(F.avg("w")).alias("w"))
+    found = merged.groupBy(*key).agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "w"))), lambda v: v["w"]).alias("w")).collect()
+    vectors = {(r["one"], r["other"], r["is_sum"]): np.array(r["w"], np.float32) for r in found}
+    return LanguageModel({k[0]: w for k, w in vectors.items() if k[2]}, {k[:2]: w for k, w in vectors.items() if not k[2]})
 
 
 def fit_limits(
-    labelled: DataFrame,
-    model: LanguageModel,
-    lang: str = "lang",
-    text: str = "text",
-    per_language: int = 300,
-    most_rows: int = 6_000,
-    lost: float = 0.005,
-    fewest: int = 20,
+    labelled: DataFrame, model: LanguageModel, lang: str = "lang", text: str = "text", lost: float = 0.005, fewest: int = 20
 ) -> dict[tuple[str, int], float]:
     """The least likeness of a text in a language, by language and length (:data:`LENGTHS`).
 
-    ``labelled`` and the sizes are those that ``model`` was fitted with. Each
-    labelled text is cut to every length and compared with the others; a
-    share ``lost`` of them lies below the limit. Where fewer than ``fewest``
-    texts are long enough, there is no limit.
+    ``labelled`` is what ``model`` was fitted with. Each labelled text is cut
+    to every length and compared with the others; a share ``lost`` of them
+    lies below the limit, to within 0.0001. Where fewer than ``fewest`` texts
+    are long enough, there is no limit.
     """
-    rows = sample_rows(labelled, lang, text, per_language, most_rows)
-    if rows is None:
-        return {}
     models = labelled.sparkSession.sparkContext.broadcast(model)
 
-    def by_length(value: str, name: str) -> list[float] | None:
+    def by_length(value: str | None, name: str | None) -> list[float] | None:
         own = trigrams(value)
         if own is None or name not in models.value.trigrams:
             return None
         return [models.value.likeness(value[:n], name, own) for n in LENGTHS if n <= len(value)]
 
-    found: dict[tuple[str, int], list[float]] = {}
-    for name, values in rows.select(lang, text_function(by_length, "array<double>")(text, lang)).collect():
-        for length, value in zip(LENGTHS, values or ()):
-            found.setdefault((name, length), []).append(value)
-    return {key: float(np.quantile(v, lost, method="lower")) for key, v in found.items() if len(v) >= fewest}
+    likeness = text_function(by_length, "array<double>")(text, lang)
+    limits = (
+        labelled.select(F.col(lang).alias("lang"), F.posexplode(likeness).alias("place", "likeness"))
+        .groupBy("lang", "place")
+        .agg(F.percentile_approx("likeness", lost, 10_000).alias("limit"), F.count("*").alias("texts"))
+    )
+    return {(r["lang"], LENGTHS[r["place"]]): r["limit"] for r in limits.where(F.col("texts") >= fewest).collect()}
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, out: str = "language", text: str = "text") -> DataFrame:

@@ -17,7 +17,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractpanel.llm.columns import spread, text_function
+from tractpanel.llm.columns import text_function
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -88,40 +88,47 @@ def word_score(model: RandomnessModel, word: str) -> float:
     return model.score(word)
 
 
-def labelled_samples(docs: DataFrame, text: str = "text", sample_rows: int = 20_000) -> DataFrame:
-    """Samples (``sample``, ``is_random``) from about ``sample_rows`` documents, chosen by a hash of the text.
+def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Samples (``sample``, ``is_random``) from all documents.
 
     What the fixed patterns find is random; words, numbers and what is joined
     from them outside those finds are ordinary.
     """
 
-    def samples(value: str | None) -> list[tuple[str, bool]]:
+    def samples(value: str | None) -> tuple[str, str]:
+        """Random and ordinary samples, each joined by spaces: thousands of small values would take far more memory."""
         if not value:
-            return []
-        out, rest, at = [], [], 0
+            return "", ""
+        secrets, rest, at = [], [], 0
         for kind, start, stop in pattern_spans(value):
             secret = value[start:stop]
-            out.append((ASSIGN.match(secret)[2] if kind == "assign" else secret, True))
+            secrets.append(ASSIGN.match(secret)[2] if kind == "assign" else secret)
             rest.append(value[at:start])
             at = max(at, stop)
         rest.append(value[at:])
-        return out + [(w, False) for part in rest for w in ORDINARY.findall(part)]
+        return " ".join(secrets), " ".join(w for part in rest for w in ORDINARY.findall(part))
 
-    texts = docs.select(F.col(text).alias("sample")).where(F.col("sample").isNotNull())
-    share = min(1.0, sample_rows / max(1, texts.count()))
-    pick = text_function(samples, "array<struct<sample: string, is_random: boolean>>")
-    return texts.where(spread("sample") < share).select(F.inline(pick("sample")))
+    pick = text_function(samples, "struct<secrets: string, words: string>")
+    found = docs.select(pick(text).alias("s"))
+    labelled = F.array(F.struct(F.col("s.secrets").alias("all"), F.lit(True).alias("is_random")), F.struct(F.col("s.words").alias("all"), F.lit(False).alias("is_random")))
+    return found.select(F.inline(labelled)).select(F.explode(F.split("all", " ")).alias("sample"), "is_random").where("sample <> ''")
 
 
 def fit_randomness(samples: DataFrame) -> RandomnessModel:
-    """Count the character transitions of labelled samples; at most two tables of the alphabet squared come back."""
+    """Count the character transitions of labelled samples; at most two tables of the alphabet squared come back.
+
+    Equal samples are counted first, as most words come again.
+    """
     known = "[^" + re.escape(ALPHABET).replace("/", "\\/") + "]"
     pairs = (
-        samples.select("is_random", F.regexp_replace("sample", known, " ").alias("s"))
-        .where((F.length("s") > 1) & F.col("is_random").isNotNull())
-        .select("is_random", "s", F.explode(F.sequence(F.lit(1), F.length("s") - 1)).alias("at"))
-        .groupBy("is_random", F.col("s").substr(F.col("at"), F.lit(2)).alias("pair"))
+        samples.where(F.col("is_random").isNotNull())
+        .groupBy("is_random", "sample")
         .count()
+        .select("is_random", "count", F.regexp_replace("sample", known, " ").alias("s"))
+        .where(F.length("s") > 1)
+        .select("is_random", "count", "s", F.explode(F.sequence(F.lit(1), F.length("s") - 1)).alias("at"))
+        .groupBy("is_random", F.col("s").substr(F.col("at"), F.lit(2)).alias("pair"))
+        .agg(F.sum("count"))
     )
     return RandomnessModel([tuple(r) for r in pairs.collect()])
 
