@@ -38,8 +38,10 @@ def test_running_total_spans_partitions(spark):
 
 def test_running_total_of_ties_and_parts_of_a_group(spark):
     rows = [("a", 1, "x", 5), ("a", 1, "y", 6), ("a", 2, "x", 7), ("b", 0, "x", 8)]
-    got = running_total(spark.createDataFrame(rows, "g string, i int, h string, x int"), ["g"], "i", "x", "sum", {"own": "h"})
+    got = running_total(spark.createDataFrame(rows, "g string, i int, h string, x int"), ["g"], "i", "x", "sum", {"own": "h"}, ties=True)
     assert sorted(tuple(r)[3:] for r in got.collect()) == [(5, 11, 5), (6, 11, 6), (7, 18, 12), (8, 8, 8)]
+    twice = running_total(spark.createDataFrame([("a", 1, 1)] * 3, "g string, i int, x int"), ["g"], "i", "x", "place")
+    assert sorted(r["place"] for r in twice.collect()) == [1, 2, 3]
 
 
 def shuffled_rows(df):

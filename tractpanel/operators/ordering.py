@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tractpanel.session import stored
 
 
-def running_total(df: DataFrame, group: Sequence[str], order: str, amount: str, out: str, within: Mapping[str, str] | None = None) -> DataFrame:
-    """``df`` with ``out``: the sum of ``amount`` over the group's rows up to this one's ``order``, equal ones included.
+def running_total(
+    df: DataFrame, group: Sequence[str], order: str, amount: str, out: str, within: Mapping[str, str] | None = None, ties: bool = False
+) -> DataFrame:
+    """``df`` with ``out``: the sum of ``amount`` over the group's rows up to and including this one, by ``order``.
 
-    ``within`` maps the names of further totals to the columns that split the
+    With ``ties``, rows of equal ``order`` share the total of them all; else
+    they follow each other in any order. ``within`` maps the names of further totals to the columns that split the
     group for them. Rows are range-partitioned once for all totals, so a group
     may span many partitions: each adds up its own rows and starts from the
     total of the group's earlier partitions. The partitions are stored once, as
@@ -26,6 +29,7 @@ def running_total(df: DataFrame, group: Sequence[str], order: str, amount: str,
         earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
         totals = ranged.groupBy(*keys, part).agg(F.sum(amount).alias("running_sum"))
         starts = totals.select(*keys, part, F.coalesce(F.sum("running_sum").over(earlier), F.lit(0)).alias(before))
-        own = Window.partitionBy(*keys, part).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        own = Window.partitionBy(*keys, part).orderBy(order)
+        own = (own.rangeBetween if ties else own.rowsBetween)(Window.unboundedPreceding, Window.currentRow)
         result = result.join(starts, [*keys, part]).withColumn(name, F.col(before) + F.sum(amount).over(own)).drop(before)
     return result.select(*df.columns, out, *(within or {}))

@@ -162,7 +162,8 @@ def tract_percentiles(tables: SurveyTables, catalog: Catalog = DEFAULT_CATALOG,
         .select(*PANEL_KEY, "e.*", "people", state_of_tract(F.col("census_tract_id")).alias("state"))
     )
     is_counted = F.col("value").isNotNull() & F.col("people").isNotNull()
-    below = stored(running_total(rows.where(is_counted), ["year", "measure"], "value", "people", "nation_below", {"state_below": "state"}))
+    below = running_total(rows.where(is_counted), ["year", "measure"], "value", "people", "nation_below", {"state_below": "state"}, ties=True)
+    below = stored(below)
     nation = below.groupBy("year", "measure").agg(F.max("nation_below").alias("nation_people"))
     state = below.groupBy("year", "measure", "state").agg(F.max("state_below").alias("state_people"))
     placed = below.join(F.broadcast(nation), ["year", "measure"]).join(F.broadcast(state), ["year", "measure", "state"])
