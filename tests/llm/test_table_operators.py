@@ -98,6 +98,27 @@ def test_components_of_chains_and_stars(spark):
     assert got == want
 
 
+def test_components_of_more_edges_than_a_task_holds(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_EDGES", 20)
+    names = [f"n{i:03}" for i in range(60)]
+    links = [*zip(names, names[1:]), ("é", "z"), ("z", None)]
+    got = dict(tuple(r) for r in graph.components(spark.createDataFrame(links, "a string, b string")).collect())
+    assert got == {n: "n000" for n in names} | {"z": "z", "é": "z"}
+
+
+def test_components_of_few_edges_take_few_jobs(spark):
+    """However long a path is, edges that fit one task need no rounds of shuffles."""
+    links = spark.createDataFrame([(i * 7919 % 1000, (i + 1) * 7919 % 1000) for i in range(999)], "a long, b long")
+    spark.sparkContext.setJobGroup("components", "components of one long path")
+    try:
+        found = graph.components(links)
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("components"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r["component"] for r in found.collect()} == {0} and found.count() == 1000
+    assert 0 < jobs_run <= 8
+
+
 # Urls
 
 

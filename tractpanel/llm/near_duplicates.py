@@ -140,8 +140,8 @@ def pivot_pairs(shared: DataFrame, pivots: int) -> DataFrame:
     The first pivot is the text with the most group mates over all groups,
     the others are chosen by a hash. They are aggregates: no group is gathered.
     """
-    mates = shared.groupBy("node").agg(F.sum("size").alias("mates"))
-    ranked = shared.join(mates, "node").withColumn("text", F.struct("node", "part"))
+    nodes = shared.groupBy("node", "part").agg(F.sum("size").alias("mates"), F.collect_list("key").alias("keys"))  # one key for each band at most
+    ranked = nodes.select("node", "part", "mates", F.explode("keys").alias("key"), F.struct("node", "part").alias("text"))
     chosen = [F.max_by("text", F.struct("mates", "node"))]
     chosen += [F.min_by("text", F.xxhash64("node", F.lit(i))) for i in range(1, pivots)]
     per_group = ranked.groupBy("key").agg(F.array_distinct(F.array(*chosen)).alias("chosen"))
@@ -176,18 +176,19 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, least: float, weighted: bo
     """Links ``a`` and ``b`` between each ``node`` and those of its ``pivots`` with a similarity of ``least`` or more.
 
     The pairs and the shingles of the pivots are stored as tables, so Spark
-    knows their sizes. As long as they are small it sends them to the texts,
-    and the others' shingles, one copy for each pivot, need no shuffle.
+    knows their sizes. As long as they are small it sends them to the texts.
+    Otherwise the texts move, one copy for each pivot: they compress well,
+    which hashes of their shingles do not.
     """
     pairs = stored_table(pairs, "pairs")
     shingled = text_function(lambda text: shingle_set(text, weighted), "binary")
-    alike = text_function(lambda x, y: similarity(x, y) >= least, "boolean")
-    nodes = texts.join(pairs, texts["doc_id"] == pairs["node"]).select("node", "pivots", shingled("text").alias("set"))
+    alike = text_function(lambda text, pivot_set: similarity(shingle_set(text, weighted), pivot_set) >= least, "boolean")
+    nodes = texts.join(pairs, texts["doc_id"] == pairs["node"])
     wanted = pairs.select(F.explode("pivots").alias("pivot")).distinct()
     pivots = texts.join(wanted, texts["doc_id"] == wanted["pivot"]).select("pivot", shingled("text").alias("pivot_set"))
     pivots = stored_table(pivots, "pivots")
-    compared = nodes.select("node", "set", F.explode("pivots").alias("pivot")).join(pivots, "pivot")
-    return compared.select(F.col("node").alias("a"), F.col("pivot").alias("b"), alike("set", "pivot_set").alias("alike")).where("alike").select("a", "b")
+    compared = nodes.select("node", "text", F.explode("pivots").alias("pivot")).join(pivots, "pivot")
+    return compared.select(F.col("node").alias("a"), F.col("pivot").alias("b"), alike("text", "pivot_set").alias("alike")).where("alike").select("a", "b")
 
 
 def near_duplicate_classes(
@@ -214,6 +215,8 @@ def near_duplicate_classes(
     nodes = sketches.where("same is not null").groupBy("same", "bands").agg(F.min("doc_id").alias("node")).checkpoint()
     joined = nodes.select("node", F.col("node").alias("component")).limit(0)
     shared = shared_groups(nodes.select("node", F.explode("bands").alias("group")), joined).checkpoint()
+    grouped = stored_table(shared.select("node").distinct(), "grouped")
+    texts = stored_table(texts.join(grouped, texts["doc_id"] == grouped["node"]).select("doc_id", "text"), "texts")  # no others are compared
     joined = components(similar_pairs(texts, pivot_pairs(shared, pivots), least, weighted)).checkpoint()
     for bands, rows, pivots in later:
         rest = stored_table(shared_groups(shared.select("group", "node"), joined).select("node").distinct(), "rest")
